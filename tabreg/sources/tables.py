@@ -38,24 +38,37 @@ misc_feature STRING, misc_val INT, mo_sold INT, yr_sold INT, sale_type STRING,
 sale_condition STRING, sale_price BIGINT
 """
 
-SALE_SCHEMA: T.StructType = T.StructType.fromDDL(SALE_FIELDS_DDL)
+_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(),
+          "DOUBLE": T.DoubleType(), "TIMESTAMP": T.TimestampType()}
+
+
+def schema_of(ddl: str) -> T.StructType:
+    """StructType of a flat 'name TYPE, ...' list (usable before any session exists)."""
+    fields = []
+    for part in ddl.replace("\n", " ").split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ.upper()], True))
+    return T.StructType(fields)
+
+
+SALE_SCHEMA: T.StructType = schema_of(SALE_FIELDS_DDL)
 SALE_FIELDS: list[str] = SALE_SCHEMA.fieldNames()
 
-LISTING_SCHEMA = T.StructType.fromDDL(
+LISTING_SCHEMA = schema_of(
     "record_id BIGINT, batch_day INT, listed_at TIMESTAMP, received_at TIMESTAMP, "
     + SALE_FIELDS_DDL
 )
-PROBE_SCHEMA = T.StructType.fromDDL(
+PROBE_SCHEMA = schema_of(
     "probe_set STRING, segment STRING, pair_no INT, role STRING, " + SALE_FIELDS_DDL
 )
-PREDICTION_SCHEMA = T.StructType.fromDDL(
+PREDICTION_SCHEMA = schema_of(
     "model_name STRING, order_no BIGINT, predicted DOUBLE, lower DOUBLE, upper DOUBLE, "
     "actual_price BIGINT, scored_at TIMESTAMP"
 )
-SCENARIO_SCHEMA = T.StructType.fromDDL(
+SCENARIO_SCHEMA = schema_of(
     "scenario_id INT, scenario_name STRING, column_name STRING, new_value STRING"
 )
-SWEEP_SCHEMA = T.StructType.fromDDL(
+SWEEP_SCHEMA = schema_of(
     "sweep_id INT, sweep_name STRING, column_name STRING, low_value DOUBLE, "
     "high_value DOUBLE, steps INT"
 )
