@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.operators import linear as L
+from tabreg.presets import TreeBudget
 
 
 @dataclass
@@ -100,17 +101,6 @@ def best_index(scores: list[float]) -> int:
 
 # Tree models ---------------------------------------------------------------------------
 
-@dataclass
-class TreeBudget:
-    """How many candidates, folds and trees a tree-model search may spend."""
-
-    candidates: int = 30
-    folds: int = 5
-    max_trees: int | None = None
-    max_depth: int | None = None
-    parallelism: int = 4
-
-
 def draw_candidates(space: dict[str, list], n: int, seed: int) -> list[dict]:
     """n distinct points of the grid, drawn without replacement with a seeded generator."""
     keys = list(space)

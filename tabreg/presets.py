@@ -8,6 +8,7 @@ for the `home_sales` family of tables (`home_sales`, `listing_feed`, `probe_hous
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 # Identity and target.
 ID_COL = "order_no"
@@ -109,10 +110,10 @@ RIDGE_ALPHAS = log_space(0.001, 100.0, 30)
 LASSO_ALPHAS = log_space(0.001, 10.0, 30)
 LASSO_MAX_ITER = 50_000
 
-# Random-forest space (256 points). Depth 30 stands for "unlimited", the deepest MLlib tree.
+# Random-forest space (256 points). No depth limit (None) becomes 30, the deepest MLlib tree.
 FOREST_SPACE = {
     "num_trees": [200, 300, 400, 500],
-    "max_depth": [30, 10, 20, 30],
+    "max_depth": [None, 10, 20, 30],
     "min_leaf": [1, 2, 4, 8],
     "feature_share": ["sqrt", "0.3", "0.5", "0.8"],
 }
@@ -137,3 +138,23 @@ CORRELATION_COLUMNS = [
 # Default pair of stored models compared head to head.
 FIRST_MODEL = "gbt_log"
 SECOND_MODEL = "qforest_log"
+
+
+@dataclass
+class TreeBudget:
+    """How many candidates, folds, trees (or rounds) and levels a tree-model search may spend.
+
+    `max_trees` and `max_depth` cap what a drawn candidate actually fits; None leaves the
+    candidate as drawn. The full protocol is 30 candidates x 5 folds with the spaces above.
+    """
+
+    candidates: int = N_RANDOM_CANDIDATES
+    folds: int = N_FOLDS
+    max_trees: int | None = None
+    max_depth: int | None = None
+
+
+# The budget the registered jobs use on a single machine: every drawn candidate is scored
+# by 5-fold cross-validation, but fits are capped so a search finishes in minutes.
+TREE_BUDGET = TreeBudget(candidates=2, folds=N_FOLDS, max_trees=20, max_depth=6)
+FULL_TREE_BUDGET = TreeBudget()
