@@ -18,6 +18,7 @@ from tabreg import presets as P
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
 from tabreg.operators.quantiles import QuantileBooster, QuantileForest
+from tabreg.functions.exprs import col
 from tabreg.operators.training import LinearFit
 from tabreg.sources.bundle import bundle_exists, read_json, write_json
 
@@ -115,14 +116,19 @@ class PriceBundle:
     # Scoring -----------------------------------------------------------------------------
 
     def prepare(self, raw: DataFrame, carry: list[str]) -> DataFrame:
-        """Raw rows (missing tokens already null) -> carry columns + filled feature array."""
-        cleaned = C.apply_cleaning(raw, self.cleaning)
-        featured_names = {n for n, _ in FE.FEATURED_COLUMNS}
-        featured = FE.build_featured(cleaned, self.vocab,
-                                     carry=[c for c in carry if c not in featured_names])
+        """Raw rows (missing tokens already null) -> carry columns + filled feature array.
+
+        Carry columns keep their raw values and types: they ride through cleaning under
+        private names, so an imputed or dropped field is still carried as it arrived.
+        """
+        tags = [f"__carry{i}" for i in range(len(carry))]
+        tagged = raw.select("*", *[col(c).alias(t) for c, t in zip(carry, tags)])
+        spec = C.CleaningSpec(id_cols=(P.ID_COL, P.PARCEL_COL, *tags))
+        cleaned = C.apply_cleaning(tagged, self.cleaning, spec)
+        featured = FE.build_featured(cleaned, self.vocab, carry=tags)
         means = F.array(*[F.lit(float(m)) for m in self.feature_means])
         x = F.zip_with(FE.feature_vector(featured), means, lambda v, m: F.coalesce(v, m))
-        return featured.select(*carry, x.alias("x"))
+        return featured.select(*[F.col(t).alias(c) for c, t in zip(carry, tags)], x.alias("x"))
 
     def _invert(self, c: F.Column) -> F.Column:
         return F.expm1(c) if self.target_transform == "log1p" else c

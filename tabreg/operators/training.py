@@ -8,6 +8,7 @@ form of the same frame.
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -150,17 +151,22 @@ def boosting_estimator(c: dict, seed: int, budget: TreeBudget) -> GBTRegressor:
                         featureSubsetStrategy=str(c["column_share"]), seed=seed)
 
 
-def tree_cv_rmse(vec: DataFrame, make, folds: int) -> float:
-    """Mean over folds of held-out RMSE of y for an estimator built by `make()`."""
-    scores = []
-    for k in range(folds):
+def tree_cv_rmse(vec: DataFrame, make, folds: int, parallelism: int = 5) -> float:
+    """Mean over folds of held-out RMSE of y for an estimator built by `make()`.
+
+    Fold fits are independent Spark jobs submitted from a small thread pool, as
+    `CrossValidator(parallelism=...)` does, so small fits share the cluster.
+    """
+    def one(k: int):
         fit_rows = vec.where((F.col("split") == "train") & (F.col("fold") != k))
         held = vec.where((F.col("split") == "train") & (F.col("fold") == k))
         model = make().fit(fit_rows)
-        r = model.transform(held).agg(
+        return model.transform(held).agg(
             F.sqrt(F.avg((F.col("prediction") - F.col("y")) ** 2)).alias("r")).first()["r"]
-        if r is not None:
-            scores.append(float(r))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
+        results = list(pool.map(one, range(folds)))
+    scores = [float(r) for r in results if r is not None]
     return float(np.mean(scores)) if scores else float("nan")
 
 

@@ -15,12 +15,13 @@ from tabreg import presets as P
 from tabreg.functions.exprs import col, fold_number, split_label
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
+from tabreg.session import spread
 from tabreg.sources.tables import read_table, table_path
 
 
 def raw_sales(spark: SparkSession, sf_dir: str, table: str = "home_sales") -> DataFrame:
     """Raw sale records with the declared schema and missing-value tokens as null."""
-    return C.null_missing_tokens(read_table(spark, sf_dir, table))
+    return C.null_missing_tokens(spread(read_table(spark, sf_dir, table)))
 
 
 @dataclass

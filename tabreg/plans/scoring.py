@@ -134,41 +134,49 @@ def _typed_value(column: str, text: F.Column) -> F.Column:
 def what_if_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply each scenario's overrides to every sale and report the mean change in price.
 
-    Scenarios are a small fixed table; each becomes one set of column expressions, and the
-    base and changed copies of every sale are scored in the same narrow plan.
+    One narrow plan: every sale is scored as it is, then exploded into one copy per
+    scenario (a literal array of scenario ids, never a join), the copy's overridden fields
+    are set by `when(scenario_id = k, value)` expressions, and the copy is scored again.
+    Only the final per-scenario aggregate shuffles.
     """
     bundle = ensure_bundle(spark, sf_dir)
     sales = raw_sales(spark, sf_dir)
     scen = read_table(spark, sf_dir, "scenarios").collect()
-    by_id: dict[int, dict] = {}
+    names: dict[int, str] = {}
+    overrides: dict[str, list[tuple[int, str]]] = {}
     for r in scen:
-        by_id.setdefault(r["scenario_id"], {"name": r["scenario_name"], "cols": {}})
-        by_id[r["scenario_id"]]["cols"][r["column_name"]] = r["new_value"]
-    base = score_raw(bundle, sales.withColumn("__row", F.monotonically_increasing_id()),
-                     ["__row"]).select("__row", round_to_long(F.col("predicted")).alias("b"))
-    outs = []
-    for sid, s in sorted(by_id.items()):
-        changed = sales.withColumn("__row", F.monotonically_increasing_id())
-        changed = changed.withColumns({c: _typed_value(c, F.lit(v)) for c, v in s["cols"].items()
-                                       if c in SALE_FIELDS})
-        sc = score_raw(bundle, changed, ["__row"]).select(
-            "__row", round_to_long(F.col("predicted")).alias("s"))
-        j = base.join(sc, "__row")
-        outs.append(j.agg(
-            F.count(F.lit(1)).alias("n"), F.avg("b").alias("mean_base"),
-            F.avg("s").alias("mean_scenario"), F.avg(F.col("s") - F.col("b")).alias("mean_change"),
-            F.median(F.col("s") - F.col("b")).alias("median_change"))
-            .select(F.lit(sid).alias("scenario_id"), F.lit(s["name"]).alias("scenario_name"),
-                    F.col("n").cast("long"), "mean_base", "mean_scenario", "mean_change",
-                    "median_change"))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+        names[r["scenario_id"]] = r["scenario_name"]
+        if r["column_name"] in SALE_FIELDS:
+            overrides.setdefault(r["column_name"], []).append((r["scenario_id"], r["new_value"]))
+    base = score_raw(bundle, sales, list(SALE_FIELDS)).withColumn(
+        "b", round_to_long(F.col("predicted"))).drop("predicted", "lower", "upper")
+    ids = sorted(names)
+    copies = base.withColumn("scenario_id", F.explode(F.array(*[F.lit(i) for i in ids])))
+    changed = {}
+    for c, pairs in overrides.items():
+        e = F.col(c)
+        for sid, value in pairs:
+            e = F.when(F.col("scenario_id") == sid, _typed_value(c, F.lit(value))).otherwise(e)
+        changed[c] = e
+    copies = copies.withColumns(changed)
+    scored = score_raw(bundle, copies, ["scenario_id", "b"]).withColumn(
+        "s", round_to_long(F.col("predicted")))
+    label = F.create_map(*[x for i in ids for x in (F.lit(i), F.lit(names[i]))])
+    return scored.groupBy("scenario_id").agg(
+        F.count(F.lit(1)).cast("long").alias("n"), F.avg("b").alias("mean_base"),
+        F.avg("s").alias("mean_scenario"), F.avg(F.col("s") - F.col("b")).alias("mean_change"),
+        F.median(F.col("s") - F.col("b")).alias("median_change")).select(
+        F.col("scenario_id").cast("int"), label[F.col("scenario_id")].alias("scenario_name"),
+        "n", "mean_base", "mean_scenario", "mean_change", "median_change")
 
 
 def response_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Move each sweep's columns together from low to high; mean rounded price per step."""
+    """Move each sweep's columns together from low to high; mean rounded price per step.
+
+    Every sale becomes one copy per (sweep, step) by exploding a literal array, never a
+    join; integer fields take the interpolated value rounded half to even, and the first
+    and last steps use exactly the low and high values.
+    """
     from tabreg.sources.tables import SALE_SCHEMA
     bundle = ensure_bundle(spark, sf_dir)
     sales = raw_sales(spark, sf_dir)
@@ -176,31 +184,29 @@ def response_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     by_id: dict[int, list] = {}
     for r in sweeps:
         by_id.setdefault(r["sweep_id"], []).append(r)
-    outs = []
-    for sid, rows in sorted(by_id.items()):
-        n_steps = rows[0]["steps"]
-        steps = spark.range(n_steps).select(F.col("id").cast("int").alias("step"))
-        t = F.when(F.lit(n_steps) > 1, F.col("step") / F.lit(max(n_steps - 1, 1))).otherwise(0.0)
-        copies = sales.crossJoin(F.broadcast(steps)).withColumn("t", t.cast("double"))
-        over = {}
+    grid = [(sid, i, rows[0]["steps"]) for sid, rows in sorted(by_id.items())
+            for i in range(rows[0]["steps"])]
+    point = F.explode(F.array(*[F.struct(F.lit(sid).alias("sweep_id"), F.lit(i).alias("step"),
+                                         F.lit(i / (n - 1) if n > 1 else 0.0).alias("t"),
+                                         F.lit(i == n - 1).alias("last"))
+                                for sid, i, n in grid]))
+    copies = sales.select("*", point.alias("g")).select("*", "g.sweep_id", "g.step", "g.t",
+                                                        "g.last").drop("g")
+    changed: dict[str, F.Column] = {}
+    for sid, rows in by_id.items():
         for r in rows:
+            c = r["column_name"]
             lo, hi = float(r["low_value"]), float(r["high_value"])
-            v = F.when(F.col("step") == n_steps - 1, F.lit(hi)) \
-                .otherwise(F.lit(lo) + F.col("t") * F.lit(hi - lo))
-            dt = SALE_SCHEMA[r["column_name"]].dataType
-            over[r["column_name"]] = round_even(v).cast(dt) if dt.typeName() in (
-                "integer", "long") else v.cast(dt)
-        copies = copies.withColumns(over)
-        scored = score_raw(bundle, copies, ["step", "t"])
-        outs.append(scored.groupBy("step", "t").agg(
-            F.count(F.lit(1)).cast("long").alias("n"),
-            F.avg(round_to_long(F.col("predicted"))).alias("mean_predicted"))
-            .select(F.lit(sid).alias("sweep_id"), F.col("step").cast("int"), "t", "n",
-                    "mean_predicted"))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+            v = F.when(F.col("last"), F.lit(hi)).otherwise(F.lit(lo) + F.col("t") * F.lit(hi - lo))
+            dt = SALE_SCHEMA[c].dataType
+            v = round_even(v).cast(dt) if dt.typeName() in ("integer", "long") else v.cast(dt)
+            changed[c] = F.when(F.col("sweep_id") == sid, v).otherwise(changed.get(c, F.col(c)))
+    copies = copies.withColumns(changed)
+    scored = score_raw(bundle, copies, ["sweep_id", "step", "t"])
+    return scored.groupBy("sweep_id", "step", "t").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.avg(round_to_long(F.col("predicted"))).alias("mean_predicted")).select(
+        F.col("sweep_id").cast("int"), F.col("step").cast("int"), "t", "n", "mean_predicted")
 
 
 def bundle_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:

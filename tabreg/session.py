@@ -38,3 +38,16 @@ def work_dir(spark: SparkSession, source_dir: str, stage: str) -> str:
     """A stage's output folder for one input folder, under the shared checkpoint folder."""
     key = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/tabreg/{key}/{stage}"
+
+
+def spread(df):
+    """Repartition a read that arrived in fewer partitions than the cluster has cores.
+
+    A table stored as one large file with one row group reads as a single partition; a
+    round-robin repartition lets every core work. Reads that already have enough
+    partitions (any table of real size) pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
