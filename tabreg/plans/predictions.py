@@ -21,6 +21,54 @@ from tabreg.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB dialect) for the exact reports, over a view named price_predictions.
+REPORT_ROWS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM price_predictions)
+SELECT model_name, order_no,
+       CAST(round_even(predicted, 0) AS BIGINT) AS predicted_price,
+       CASE WHEN lower IS NOT NULL AND upper IS NOT NULL
+            THEN CAST(round_even(least(lower, upper), 0) AS BIGINT) END AS price_lower,
+       CASE WHEN lower IS NOT NULL AND upper IS NOT NULL
+            THEN CAST(round_even(greatest(lower, upper), 0) AS BIGINT) END AS price_upper,
+       CASE WHEN lower IS NOT NULL AND upper IS NOT NULL
+            THEN CAST(round_even(greatest(lower, upper) - least(lower, upper), 0) AS BIGINT)
+       END AS interval_width,
+       actual_price,
+       CAST(round_even(predicted, 0) AS BIGINT) - actual_price AS error,
+       CASE WHEN actual_price <> 0 THEN round_even(
+            abs(CAST(round_even(predicted, 0) AS BIGINT) - actual_price) / actual_price * 100, 2)
+       END AS error_pct
+FROM p
+"""
+
+REGRESSION_METRICS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM price_predictions WHERE actual_price IS NOT NULL)
+SELECT model_name, count(*) AS n,
+       sqrt(avg((predicted - actual_price) * (predicted - actual_price))) AS rmse,
+       avg(abs(predicted - actual_price)) AS mae,
+       avg(CASE WHEN actual_price <> 0 THEN abs(predicted - actual_price) / actual_price * 100 END)
+           AS mape,
+       CASE WHEN var_pop(actual_price) > 0 THEN 1 - avg((predicted - actual_price)
+           * (predicted - actual_price)) / var_pop(actual_price) END AS r2
+FROM p GROUP BY model_name
+"""
+
+ERROR_SUMMARY_SQL = f"""
+WITH r AS ({REPORT_ROWS_SQL})
+SELECT model_name, count(*) AS n, avg(abs(error)) AS mae, avg(error_pct) AS mape
+FROM r WHERE actual_price IS NOT NULL GROUP BY model_name
+"""
+
+INTERVAL_COVERAGE_SQL = f"""
+WITH r AS ({REPORT_ROWS_SQL})
+SELECT model_name, count(*) AS n,
+       sum(CASE WHEN actual_price BETWEEN price_lower AND price_upper THEN 1 ELSE 0 END) AS inside,
+       sum(CASE WHEN actual_price BETWEEN price_lower AND price_upper THEN 1 ELSE 0 END)
+           * 100.0 / count(*) AS coverage_pct
+FROM r WHERE actual_price IS NOT NULL AND price_lower IS NOT NULL AND price_upper IS NOT NULL
+GROUP BY model_name
+"""
+
 
 def predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "price_predictions").distinct()

@@ -22,6 +22,31 @@ from tabreg.sources.tables import (SALE_FIELDS, conform_schema, read_table, sche
 
 log = logging.getLogger(__name__)
 
+# Reference SQL (DuckDB dialect) for reports over numeric raw fields, on a view home_sales.
+TARGET_SKEW_SQL = """
+SELECT count(sale_price) AS n,
+       CASE WHEN count(sale_price) >= 3 AND var_pop(sale_price) > 0
+            THEN skewness(sale_price) END AS skew_raw,
+       CASE WHEN count(sale_price) >= 3 AND var_pop(ln(1 + sale_price)) > 0
+            THEN skewness(ln(1 + sale_price)) END AS skew_log
+FROM home_sales
+"""
+
+PRICE_BOX_STATS_SQL = """
+WITH b AS (SELECT overall_qual, CAST(sale_price AS DOUBLE) AS v FROM home_sales
+           WHERE overall_qual IS NOT NULL AND sale_price IS NOT NULL),
+q AS (SELECT overall_qual, count(*) AS n, quantile_cont(v, 0.25) AS q1,
+             quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+      FROM b GROUP BY overall_qual)
+SELECT q.overall_qual, q.n, q1, median, q3, q3 - q1 AS iqr,
+       min(CASE WHEN v >= q1 - 1.5 * (q3 - q1) THEN v END) AS whisker_low,
+       max(CASE WHEN v <= q3 + 1.5 * (q3 - q1) THEN v END) AS whisker_high,
+       sum(CASE WHEN v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1) THEN 1 ELSE 0 END)
+           AS outliers
+FROM q JOIN b USING (overall_qual)
+GROUP BY q.overall_qual, q.n, q1, median, q3
+"""
+
 
 def read_raw_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw sale records with missing tokens as null; per row, the names of null fields."""
