@@ -190,7 +190,9 @@ def quantile_boosting_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _quantile_forest(vec: DataFrame, label: str) -> Q.QuantileForest:
-    return Q.fit_quantile_forest(vec.where(F.col("split") == "train"), seed=P.SEED, label=label)
+    """Quantile regression forest with its usual defaults: deep trees, at least 5 rows a leaf."""
+    return Q.fit_quantile_forest(vec.where(F.col("split") == "train"), seed=P.SEED, label=label,
+                                 **P.QUANTILE_FOREST_PARAMS)
 
 
 def quantile_forest_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -135,6 +135,10 @@ CORRELATION_COLUMNS = [
     "garage_area", "totrms_abvgrd", "year_built", "full_bath",
 ]
 
+# Quantile regression forest settings (fully grown trees), as MLlib parameters.
+QUANTILE_FOREST_PARAMS = {"numTrees": 50, "maxDepth": 25, "minInstancesPerNode": 1,
+                          "featureSubsetStrategy": "0.5"}
+
 # Default pair of stored models compared head to head.
 FIRST_MODEL = "gbt_log"
 SECOND_MODEL = "qforest_log"
