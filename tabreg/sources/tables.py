@@ -106,6 +106,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_declared(spark, table_path(base_dir, name), SCHEMAS[name])
 
 
+def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType,
+                      tokens: list[str]) -> DataFrame:
+    """Read a header CSV export with a declared schema.
+
+    Every field is read as text (whitespace kept), text equal to a missing-value token
+    becomes null, and the rest is cast to the declared type with `try_cast`, so a bad
+    number becomes null instead of failing the job. A declared field absent from the
+    header is an error.
+    """
+    text = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False)
+            .option("nullValue", None).csv(path))
+    check_fields(text.schema, schema, path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        v = F.when(c.isin(tokens), F.lit(None).cast("string")).otherwise(c)
+        cols.append((v if isinstance(f.dataType, T.StringType) else v.try_cast(f.dataType))
+                    .alias(f.name))
+    return text.select(*cols)
+
+
 def conform_schema(df: DataFrame, template: T.StructType) -> DataFrame:
     """Project `df` onto the template's columns, order and types; fail if one is absent."""
     check_fields(df.schema, template, "input")

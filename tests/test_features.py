@@ -92,3 +92,15 @@ def test_cleaning_fills_and_group_median(spark):
     assert cleaned[6].electrical == "SBrkr"
     assert cleaned[1].ms_subclass == "20" and cleaned[1].yr_sold == "2009"
     assert cleaned[1].fireplace_qu == "None"
+
+
+def test_raw_csv_round_trip_keeps_text_and_tokens(spark, tmp_path):
+    from tabreg import presets as P
+    from tabreg.sources.tables import SALE_SCHEMA, read_csv_declared, write_table
+    raw = frame(spark, [row(1, sale_type="WD ", alley=None, kitchen_qual="NA"), row(2)])
+    path = str(tmp_path / "sales_csv")
+    write_table(raw, path, fmt="csv")
+    back = {r.order_no: r for r in read_csv_declared(spark, path, SALE_SCHEMA,
+                                                     P.MISSING_TOKENS).collect()}
+    assert back[1].sale_type == "WD " and back[1].alley is None
+    assert back[1].kitchen_qual is None and back[1].sale_price == 150000
