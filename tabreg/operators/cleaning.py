@@ -118,7 +118,8 @@ def prepare_for_imputation(raw: DataFrame, spec: CleaningSpec) -> DataFrame:
     return numbers_to_double(df, spec.id_cols)
 
 
-def _median(c: F.Column, approx_error: float | None) -> F.Column:
+def median_of(c: F.Column, approx_error: float | None) -> F.Column:
+    """Exact median (two middle values averaged), or approximate within the rank error."""
     if approx_error is None:
         return F.median(c)
     accuracy = max(1, int(round(1.0 / approx_error)))
@@ -135,12 +136,12 @@ def fit_imputation(prepared: DataFrame, spec: CleaningSpec) -> CleaningValues:
     g, k = spec.group_col, spec.key_col
     groups = (prepared.where(col(k).isNotNull() & col(g).isNotNull())
               .groupBy(col(k).alias("key"))
-              .agg(_median(col(g), spec.approx_error).alias("m"))
+              .agg(median_of(col(g), spec.approx_error).alias("m"))
               .collect())
     group_medians = {r["key"]: float(r["m"]) for r in groups}
     filled = apply_group_median(prepared, g, k, group_medians, None)
     nums = numeric_columns(filled, spec.id_cols)
-    meds = filled.agg(*[_median(col(c), spec.approx_error).alias(c) for c in nums]).first()
+    meds = filled.agg(*[median_of(col(c), spec.approx_error).alias(c) for c in nums]).first()
     global_medians = {c: (None if meds[c] is None else float(meds[c])) for c in nums}
     modes = {}
     for m in spec.mode_cols:

@@ -96,19 +96,33 @@ def _imputation_rows(values: C.CleaningValues) -> list[tuple]:
     return rows
 
 
-def imputation_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fill values cleaning learns from the sale history."""
-    values = C.fit_cleaning(raw_sales(spark, sf_dir))
+def _imputation_table(spark: SparkSession, sf_dir: str, spec: C.CleaningSpec) -> DataFrame:
+    """Fill values learned on the raw sale rows, with the global median of every raw numeric
+    field (ids excepted), fields that cleaning later drops included."""
+    raw = raw_sales(spark, sf_dir)
+    values = C.fit_cleaning(raw, spec)
+    filled = C.fill_absences(raw, spec.fill_none, spec.fill_zero)
+    extra = [c for c in C.numeric_columns(filled, spec.id_cols)
+             if c not in values.global_medians]
+    if extra:
+        row = filled.agg(*[C.median_of(col(c).cast("double"), spec.approx_error).alias(c)
+                           for c in extra]).first()
+        for c in extra:
+            values.global_medians[c] = None if row[c] is None else float(row[c])
+    order = [c for c in C.numeric_columns(filled, spec.id_cols)]
+    values.global_medians = {c: values.global_medians[c] for c in order}
     return spark.createDataFrame(_imputation_rows(values), "column_name string, "
                                  "neighborhood string, fill_number double, fill_text string")
 
 
+def imputation_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fill values cleaning learns from the sale history."""
+    return _imputation_table(spark, sf_dir, C.CleaningSpec())
+
+
 def approx_imputation_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """As imputation_values, with bounded-memory medians within 0.01 x n rank error."""
-    spec = C.CleaningSpec(approx_error=0.001)
-    values = C.fit_cleaning(raw_sales(spark, sf_dir), spec)
-    return spark.createDataFrame(_imputation_rows(values), "column_name string, "
-                                 "neighborhood string, fill_number double, fill_text string")
+    return _imputation_table(spark, sf_dir, C.CleaningSpec(approx_error=0.001))
 
 
 def one_hot_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
