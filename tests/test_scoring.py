@@ -54,3 +54,9 @@ def test_carried_price_is_the_raw_value(spark):
     one = raw.where(F.col("order_no") == 2).withColumn("sale_price", F.lit(None).cast("long"))
     out = score_raw(bundle, one.withColumn("known", F.col("sale_price")), ["order_no", "known"])
     assert out.collect()[0].known is None
+
+
+def test_linear_scoring_plan_stays_in_the_jvm(spark):
+    bundle, raw = _bundle(spark)
+    plan = score_raw(bundle, raw, ["order_no"])._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Exchange" not in plan  # narrow, no Python, no shuffle
