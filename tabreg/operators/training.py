@@ -182,10 +182,14 @@ def tree_search(vec: DataFrame, kind: str, space: dict, seed: int, budget: TreeB
     """Seeded random search with k-fold CV; the best candidate is refit on all train rows."""
     cands = draw_candidates(space, budget.candidates, seed)
     build = forest_estimator if kind == "forest" else boosting_estimator
-    rows = []
-    for i, c in enumerate(cands):
-        score = tree_cv_rmse(vec, lambda c=c: build(c, seed, budget), budget.folds)
-        rows.append({"candidate": i, **c, "cv_rmse": score})
+
+    def score(c):
+        return tree_cv_rmse(vec, lambda: build(c, seed, budget), budget.folds)
+
+    # Candidates are independent seeded fits, so they are scored concurrently too.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(cands)))) as pool:
+        scores = list(pool.map(score, cands))
+    rows = [{"candidate": i, **c, "cv_rmse": s} for i, (c, s) in enumerate(zip(cands, scores))]
     best = best_index([r["cv_rmse"] for r in rows])
     model = build(cands[best], seed, budget).fit(vec.where(F.col("split") == "train"))
     return SearchResult(rows=rows, best=best, model=model)
