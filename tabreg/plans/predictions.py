@@ -59,6 +59,20 @@ SELECT model_name, count(*) AS n, avg(abs(error)) AS mae, avg(error_pct) AS mape
 FROM r WHERE actual_price IS NOT NULL GROUP BY model_name
 """
 
+MODEL_AGREEMENT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM price_predictions),
+a AS (SELECT order_no, CAST(round_even(predicted, 0) AS BIGINT) AS pf FROM p
+      WHERE model_name = 'gbt_log'),
+b AS (SELECT order_no, CAST(round_even(predicted, 0) AS BIGINT) AS ps FROM p
+      WHERE model_name = 'qforest_log'),
+j AS (SELECT * FROM a JOIN b USING (order_no))
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_samp(pf) > 0 AND stddev_samp(ps) > 0
+            THEN corr(pf, ps) END AS r,
+       avg(abs(pf - ps)) AS mean_abs_gap
+FROM j
+"""
+
 INTERVAL_COVERAGE_SQL = f"""
 WITH r AS ({REPORT_ROWS_SQL})
 SELECT model_name, count(*) AS n,

@@ -32,6 +32,20 @@ SELECT count(sale_price) AS n,
 FROM home_sales
 """
 
+NEIGHBORHOOD_PRICE_RANK_SQL = """
+WITH b AS (SELECT neighborhood, CAST(sale_price AS DOUBLE) AS v FROM home_sales
+           WHERE neighborhood IS NOT NULL AND sale_price IS NOT NULL
+             AND neighborhood NOT IN ('NA', 'None', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan',
+                 '-NaN', '-nan', '<NA>', '#N/A', '#N/A N/A', '#NA', '1.#IND', '1.#QNAN',
+                 '-1.#IND', '-1.#QNAN', '')),
+m AS (SELECT neighborhood, count(*) AS n, median(v) AS median_price FROM b
+      GROUP BY neighborhood)
+SELECT neighborhood, n, median_price,
+       CAST(row_number() OVER (ORDER BY median_price, neighborhood) AS INTEGER) AS rank,
+       max(median_price) OVER () / NULLIF(min(median_price) OVER (), 0) AS spread_ratio
+FROM m
+"""
+
 PRICE_BOX_STATS_SQL = """
 WITH b AS (SELECT overall_qual, CAST(sale_price AS DOUBLE) AS v FROM home_sales
            WHERE overall_qual IS NOT NULL AND sale_price IS NOT NULL),

@@ -18,6 +18,9 @@ CASES = [
     ("home_sales", modeling.hash_split_assign, modeling.HASH_SPLIT_ASSIGN_SQL, ["order_no"]),
     ("home_sales", profiling.target_skew, profiling.TARGET_SKEW_SQL, []),
     ("home_sales", profiling.price_box_stats, profiling.PRICE_BOX_STATS_SQL, ["overall_qual"]),
+    ("home_sales", profiling.neighborhood_price_rank, profiling.NEIGHBORHOOD_PRICE_RANK_SQL,
+     ["neighborhood"]),
+    ("price_predictions", predictions.model_agreement, predictions.MODEL_AGREEMENT_SQL, []),
 ]
 
 
