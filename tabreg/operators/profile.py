@@ -186,6 +186,20 @@ def group_median_rank(df: DataFrame, group: str, value: str) -> DataFrame:
                             F.min("median_price").over(whole))).alias("spread_ratio"))
 
 
+def correlation_matrix_fast(df: DataFrame, columns: list[str]) -> DataFrame:
+    """As `correlation_matrix`, from one pass of masked cross products (NumPy per batch)."""
+    r, n = L.pairwise_correlations(df, columns)
+    rows = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns):
+            v = None if math.isnan(r[i, j]) else float(r[i, j])
+            if i == j and v is not None:
+                v = 1.0
+            rows.append((a, b, v, int(n[i, j])))
+    return _rows_to_df(df.sparkSession, rows, "column_a string, column_b string, r double, "
+                                              "pairs bigint")
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Every ordered column pair (diagonal included): pairwise-complete r and pair count."""
     aggs = []

@@ -208,7 +208,7 @@ def neighborhood_price_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return PR.correlation_matrix(raw_sales(spark, sf_dir), P.CORRELATION_COLUMNS)
+    return PR.correlation_matrix_fast(raw_sales(spark, sf_dir), P.CORRELATION_COLUMNS)
 
 
 def derived_feature_lift(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -67,3 +67,19 @@ def test_pairwise_correlations_match_numpy(spark):
     ok = ~np.isnan(b)
     assert n[0, 1] == ok.sum()
     assert np.isclose(r[0, 1], np.corrcoef(a[ok], b[ok])[0, 1], rtol=1e-9)
+
+
+def test_fast_correlation_matrix_matches_aggregates(spark, small):
+    from tabreg import presets as P
+    from tabreg.operators import profile as PR
+    from tabreg.plans.common import raw_sales
+    raw = raw_sales(spark, small)
+    a = {(r.column_a, r.column_b): r for r in PR.correlation_matrix(raw, P.CORRELATION_COLUMNS).collect()}
+    b = {(r.column_a, r.column_b): r for r in
+         PR.correlation_matrix_fast(raw, P.CORRELATION_COLUMNS).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k].pairs == b[k].pairs
+        assert (a[k].r is None) == (b[k].r is None)
+        if a[k].r is not None:
+            assert abs(a[k].r - b[k].r) < 1e-9
