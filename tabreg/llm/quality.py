@@ -107,6 +107,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column,
 
     row = train_in_one_task(labelled_sample(docs, labels, "quality", learn, max_documents),
                             train, "weights binary")
+    if row is None:
+        return np.zeros(1 << settings.bits, np.float32)
     return np.frombuffer(row["weights"], np.float32)
 
 

@@ -124,14 +124,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column,
         for part, texts in text_slices(batches):
             found += zip(part.column(0).to_pylist(), texts, part.column(2).to_pylist())
         found.sort()
-        weights = np.zeros(1 << settings.bits, np.float32)
-        weights[0] = settings.start
-        if found:
-            weights = train_on_texts([(text, label) for _, text, label in found], settings)
+        weights = train_on_texts([(text, label) for _, text, label in found], settings)
         yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
 
     row = train_in_one_task(labelled_sample(docs, labels, "toxic", learn, max_documents),
                             train, "weights binary")
+    if row is None:
+        untaught = np.zeros(1 << settings.bits, np.float32)
+        untaught[0] = settings.start
+        return untaught
     return np.frombuffer(row["weights"], np.float32)
 
 
