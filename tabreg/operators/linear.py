@@ -102,11 +102,11 @@ def _partial_moments(key_col: str, x_col: str, y_col: str, p: int):
 
 def sum_arrays_by_key(partial: DataFrame, size: int, n_partitions: int,
                       fan_in: int = 64) -> dict[int, np.ndarray]:
-    """Element-wise sum of `stats` arrays per integer `key`, as a two-level tree.
+    """Element-wise sum of `stats` arrays per integer `key`, as a tree of bounded fan-in.
 
-    `partial` holds one row per (input partition, key). When there are many partitions, a
-    first level combines about `fan_in` rows per task, so no task ever gathers more than a
-    bounded number of arrays; only the per-key totals reach the driver.
+    `partial` holds one row per (input partition, key). Each level combines up to `fan_in`
+    neighbouring partitions, until at most `fan_in` rows a key are left, so no task ever
+    gathers more than `fan_in` arrays of a key; only the per-key totals reach the driver.
     """
     zero = F.array_repeat(F.lit(0.0), size)
 
@@ -115,9 +115,11 @@ def sum_arrays_by_key(partial: DataFrame, size: int, n_partitions: int,
                            lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
 
     if n_partitions > fan_in:
-        buckets = max(1, math.ceil(n_partitions / fan_in))
-        partial = (partial.withColumn("b", F.spark_partition_id() % buckets)
-                   .groupBy("key", "b").agg(total(F.col("stats")).alias("stats")))
+        partial = partial.withColumn("b", F.spark_partition_id())
+    while n_partitions > fan_in:
+        partial = (partial.groupBy("key", F.floor(F.col("b") / fan_in).alias("b"))
+                   .agg(total(F.col("stats")).alias("stats")))
+        n_partitions = math.ceil(n_partitions / fan_in)
     rows = partial.groupBy("key").agg(total(F.col("stats")).alias("stats")).collect()
     return {r["key"]: np.array(r["stats"], dtype=float) for r in rows}
 

@@ -76,7 +76,7 @@ def describe(df: DataFrame, columns: list[str] | None = None,
 
 
 def _skew(x: F.Column) -> F.Column:
-    n = F.count(x)
+    n = F.count(x).cast("double")
     g1 = F.skewness(x)
     adj = g1 * F.sqrt(n * (n - 1)) / (n - 2)
     return F.when((n >= 3) & (F.var_pop(x) > 0), adj)
@@ -274,9 +274,8 @@ def screen_features(df: DataFrame, target: str, exclude: list[str],
     counts = (df.select(cells.alias("e")).select("e.i", "e.v").where(F.col("v").isNotNull())
               .groupBy("i", "v").agg(F.count(F.lit(1)).alias("k")))
     # Commonest value, smallest text on ties: order by count desc then value asc.
-    wtop = Window.partitionBy("i").orderBy(F.desc("k"), F.asc("v"))
-    dom = (counts.withColumn("rn", F.row_number().over(wtop)).where("rn = 1")
-           .select("i", F.col("v").alias("dominant_value"), F.col("k")))
+    dom = (counts.groupBy("i").agg(F.min(F.struct((-F.col("k")).alias("less"), "v")).alias("top"))
+           .select("i", F.col("top.v").alias("dominant_value"), (-F.col("top.less")).alias("k")))
 
     peer_rows = []
     if nums:

@@ -95,6 +95,7 @@ def fit_quantile_booster(train: DataFrame, tau: float, rounds: int, rate: float,
             nxt = nxt.checkpoint()
         else:
             nxt = nxt.cache()
+            nxt.count()
         cur.unpersist()
         cur = nxt
     cur.unpersist()

@@ -73,10 +73,7 @@ class PriceBundle:
         meta = {
             "model_name": self.model_name, "kind": self.kind,
             "target_transform": self.target_transform,
-            "test_rmse_dollars": self.metrics.get("rmse"),
-            "test_mae_dollars": self.metrics.get("mae"),
-            "test_mape_pct": self.metrics.get("mape"), "test_r2": self.metrics.get("r2"),
-            "random_state": self.random_state, "has_intervals": self.has_intervals,
+            "metrics": self.metrics, "random_state": self.random_state,
             "interval_kind": self.interval_kind, "interval_level": self.interval_level,
             "params": self.params, "feature_names": self.feature_names(),
             "feature_means": self.feature_means, "cleaning": self.cleaning.to_json(),
@@ -101,15 +98,13 @@ class PriceBundle:
             upper = QuantileBooster.load(f"{path}/upper")
         elif m["interval_kind"] == "native_quantiles":
             qforest = QuantileForest.load(spark, f"{path}/qforest")
-        metrics = {"rmse": m["test_rmse_dollars"], "mae": m["test_mae_dollars"],
-                   "mape": m["test_mape_pct"], "r2": m["test_r2"]}
         return cls(model_name=m["model_name"], kind=m["kind"],
                    target_transform=m["target_transform"],
                    cleaning=C.CleaningValues.from_json(m["cleaning"]),
                    vocab=FE.Vocabulary.from_json(m["vocabulary"]),
                    feature_means=list(m["feature_means"]),
                    linear=None if m["linear"] is None else LinearFit.from_json(m["linear"]),
-                   tree=tree, lower=lower, upper=upper, qforest=qforest, metrics=metrics,
+                   tree=tree, lower=lower, upper=upper, qforest=qforest, metrics=m["metrics"],
                    params=m["params"], random_state=m["random_state"],
                    interval_level=m["interval_level"])
 

@@ -1,24 +1,20 @@
 """Model fitting and evaluation on the (id, split, fold, x, y) model frame.
 
 Linear models come from per-fold sufficient statistics (`linear.moments_by_key`): one scan
-serves every fold and penalty. Tree models use MLlib's distributed learners on the vector
-form of the same frame.
+serves every fold and penalty. Tree models take the vector form of
+the same frame.
 """
 
 from __future__ import annotations
 
-import random
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabreg.operators import linear as L
-from tabreg.presets import TreeBudget
 
 
 @dataclass
@@ -100,96 +96,5 @@ def best_index(scores: list[float]) -> int:
     return best
 
 
-# Tree models ---------------------------------------------------------------------------
-
-def draw_candidates(space: dict[str, list], n: int, seed: int) -> list[dict]:
-    """n distinct points of the grid, drawn without replacement with a seeded generator."""
-    keys = list(space)
-    sizes = [len(space[k]) for k in keys]
-    total = 1
-    for s in sizes:
-        total *= s
-    rng = random.Random(seed)
-    picks = rng.sample(range(total), min(n, total))
-    out = []
-    for idx in picks:
-        point = {}
-        for k, s in zip(keys, sizes):
-            point[k] = space[k][idx % s]
-            idx //= s
-        out.append(point)
-    return out
-
-
 def vector_frame(frame: DataFrame) -> DataFrame:
     return frame.select("*", array_to_vector(F.col("x")).alias("features"))
-
-
-def forest_estimator(c: dict, seed: int, budget: TreeBudget) -> RandomForestRegressor:
-    depth = c["max_depth"] if c["max_depth"] is not None else 30
-    trees = c["num_trees"]
-    if budget.max_trees:
-        trees = min(trees, budget.max_trees)
-    if budget.max_depth:
-        depth = min(depth, budget.max_depth)
-    share = c["feature_share"]
-    return RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=trees,
-                                 maxDepth=depth, minInstancesPerNode=c["min_leaf"],
-                                 featureSubsetStrategy=str(share), seed=seed)
-
-
-def boosting_estimator(c: dict, seed: int, budget: TreeBudget) -> GBTRegressor:
-    rounds = c["rounds"]
-    depth = c["max_depth"]
-    if budget.max_trees:
-        rounds = min(rounds, budget.max_trees)
-    if budget.max_depth:
-        depth = min(depth, budget.max_depth)
-    return GBTRegressor(featuresCol="features", labelCol="y", maxIter=rounds,
-                        stepSize=c["learning_rate"], maxDepth=depth,
-                        subsamplingRate=c["row_share"],
-                        featureSubsetStrategy=str(c["column_share"]), seed=seed)
-
-
-def tree_cv_rmse(vec: DataFrame, make, folds: int, parallelism: int = 5) -> float:
-    """Mean over folds of held-out RMSE of y for an estimator built by `make()`.
-
-    Fold fits are independent Spark jobs submitted from a small thread pool, as
-    `CrossValidator(parallelism=...)` does, so small fits share the cluster.
-    """
-    def one(k: int):
-        fit_rows = vec.where((F.col("split") == "train") & (F.col("fold") != k))
-        held = vec.where((F.col("split") == "train") & (F.col("fold") == k))
-        model = make().fit(fit_rows)
-        return model.transform(held).agg(
-            F.sqrt(F.avg((F.col("prediction") - F.col("y")) ** 2)).alias("r")).first()["r"]
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
-        results = list(pool.map(one, range(folds)))
-    scores = [float(r) for r in results if r is not None]
-    return float(np.mean(scores)) if scores else float("nan")
-
-
-@dataclass
-class SearchResult:
-    rows: list[dict] = field(default_factory=list)
-    best: int = 0
-    model: object = None
-
-
-def tree_search(vec: DataFrame, kind: str, space: dict, seed: int, budget: TreeBudget
-                ) -> SearchResult:
-    """Seeded random search with k-fold CV; the best candidate is refit on all train rows."""
-    cands = draw_candidates(space, budget.candidates, seed)
-    build = forest_estimator if kind == "forest" else boosting_estimator
-
-    def score(c):
-        return tree_cv_rmse(vec, lambda: build(c, seed, budget), budget.folds)
-
-    # Candidates are independent seeded fits, so they are scored concurrently too.
-    with ThreadPoolExecutor(max_workers=max(1, min(4, len(cands)))) as pool:
-        scores = list(pool.map(score, cands))
-    rows = [{"candidate": i, **c, "cv_rmse": s} for i, (c, s) in enumerate(zip(cands, scores))]
-    best = best_index([r["cv_rmse"] for r in rows])
-    model = build(cands[best], seed, budget).fit(vec.where(F.col("split") == "train"))
-    return SearchResult(rows=rows, best=best, model=model)

@@ -15,6 +15,7 @@ from tabreg import presets as P
 from tabreg.functions.exprs import col, fold_number, split_label
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
+from tabreg.operators.scoring import feature_means
 from tabreg.session import spread
 from tabreg.sources.tables import read_table, table_path
 
@@ -68,5 +69,13 @@ def model_frame(featured: DataFrame, complete_only: bool = True) -> DataFrame:
     return df
 
 
+def filled_frame(featured: DataFrame) -> tuple[DataFrame, list[float]]:
+    """`model_frame` of every row, null features replaced by their training means, and the means."""
+    frame = model_frame(featured, complete_only=False)
+    means = feature_means(frame.where(col("split") == "train"), len(frame.first()["x"]))
+    filled = F.zip_with("x", F.array(*map(F.lit, means)), lambda v, m: F.coalesce(v, m))
+    return frame.withColumn("x", filled), means
+
+
 def sales_path(sf_dir: str) -> str:
     return table_path(sf_dir, "home_sales")

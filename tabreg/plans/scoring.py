@@ -188,7 +188,7 @@ def response_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
             for i in range(rows[0]["steps"])]
     point = F.explode(F.array(*[F.struct(F.lit(sid).alias("sweep_id"), F.lit(i).alias("step"),
                                          F.lit(i / (n - 1) if n > 1 else 0.0).alias("t"),
-                                         F.lit(i == n - 1).alias("last"))
+                                         F.lit(1 < n == i + 1).alias("last"))
                                 for sid, i, n in grid]))
     copies = sales.select("*", point.alias("g")).select("*", "g.sweep_id", "g.step", "g.t",
                                                         "g.last").drop("g")

@@ -1,14 +1,12 @@
 """Jobs that tune, compare and save the price models, and fit the interval models.
 
 The linear family (least squares, ridge, lasso, raw-target least squares) is tuned exactly
-from per-fold sufficient statistics. Tree models are MLlib forests and boosted trees, tuned
-by a seeded random search whose budget (`presets.TREE_BUDGET`) bounds the number of fits.
+from per-fold sufficient statistics. Forests are fitted at given settings, on all rows.
 """
 
 from __future__ import annotations
 
-import logging
-
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +15,12 @@ from tabreg.operators import linear as L
 from tabreg.operators import quantiles as Q
 from tabreg.operators import reports as R
 from tabreg.operators import training as T
-from tabreg.operators.scoring import PriceBundle, feature_means
-from tabreg.plans.common import Prepared, model_frame, prepare_sales
+from tabreg.operators.scoring import PriceBundle
+from tabreg.plans.common import Prepared, filled_frame, model_frame, prepare_sales
 from tabreg.session import work_dir
 from tabreg.sources.bundle import bundle_exists
 from tabreg.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
-MODEL_ORDER = ["linear", "ridge", "lasso", "random_forest", "gradient_boosting",
-               "linear_raw_target"]
-
 
 def bundle_path(spark: SparkSession, sf_dir: str, name: str = "price_bundle") -> str:
     return work_dir(spark, sf_dir, name)
@@ -55,74 +48,47 @@ def _linear_bundle_fit(ms, p, kind, alphas=None):
     return T.LinearFit(b0, beta.tolist()), {"alpha": a}
 
 
-def fit_price_models(spark: SparkSession, prep: Prepared, budget: P.TreeBudget
-                     ) -> tuple[list[dict], PriceBundle]:
-    """Tune and compare the six models; return leaderboard rows and the winner's bundle."""
-    frame = model_frame(prep.featured).cache()
+def fit_price_models(prep: Prepared) -> tuple[list[dict], PriceBundle]:
+    """Tune and compare the linear models; return leaderboard rows and the winner's bundle.
+
+    Fits use the complete training rows; every test row with a price counts in the metrics.
+    """
+    complete = model_frame(prep.featured).cache()
+    frame, means = filled_frame(prep.featured)
+    frame = frame.cache()
     p = len(prep.feature_names())
-    ms = T.fold_moments(frame, p, "y")
-    means = feature_means(frame.where(F.col("split") == "train"), p)
-    vec = T.vector_frame(frame).cache()
     fits: dict[str, dict] = {}
-
-    for kind, alphas in (("linear", None), ("ridge", P.RIDGE_ALPHAS), ("lasso", P.LASSO_ALPHAS)):
+    logs, raws = T.fold_moments(complete, p, "y"), T.fold_moments(complete, p, "price")
+    for model, ms, kind, alphas, transform in (
+            ("linear", logs, "linear", None, "log1p"),
+            ("ridge", logs, "ridge", P.RIDGE_ALPHAS, "log1p"),
+            ("lasso", logs, "lasso", P.LASSO_ALPHAS, "log1p"),
+            ("linear_raw_target", raws, "linear", None, "none")):
         fit, params = _linear_bundle_fit(ms, p, kind, alphas)
-        metrics = _test_metrics(frame, F.expm1(fit.predict(F.col("x"))))
-        fits[kind] = {"linear": fit, "params": params, "metrics": metrics,
-                      "transform": "log1p", "kind": "linear"}
-
-    for name, kind, space in (("random_forest", "forest", P.FOREST_SPACE),
-                              ("gradient_boosting", "boosting", P.BOOSTING_SPACE)):
-        res = T.tree_search(vec, kind, space, P.SEED, budget)
-        pred = res.model.transform(vec.where(F.col("split") == "test"))
-        metrics = pred.agg(*R.regression_metric_columns(
-            F.expm1(F.col("prediction")), F.col("price").cast("double"))).first().asDict()
-        fits[name] = {"tree": res.model, "params": res.rows[res.best], "metrics": metrics,
-                      "transform": "log1p", "kind": name}
-
-    raw_ms = T.fold_moments(frame, p, "price")
-    b0, beta = L.ols(T.train_moments(raw_ms, p))
-    raw_fit = T.LinearFit(b0, beta.tolist())
-    fits["linear_raw_target"] = {"linear": raw_fit, "params": {},
-                                 "metrics": _test_metrics(frame, raw_fit.predict(F.col("x"))),
-                                 "transform": "none", "kind": "linear"}
-
-    log_models = [m for m in MODEL_ORDER if fits[m]["transform"] == "log1p"]
-    scores = [fits[m]["metrics"]["rmse"] for m in log_models]
-    winner = log_models[T.best_index(scores)]
-    rows = [{"model": m, "target_transform": fits[m]["transform"], **fits[m]["metrics"],
-             "is_best": m == winner} for m in MODEL_ORDER]
+        estimate = fit.predict(F.col("x"))
+        metrics = _test_metrics(frame, F.expm1(estimate) if transform == "log1p" else estimate)
+        fits[model] = {"fit": fit, "params": params, "metrics": metrics, "transform": transform}
+    complete.unpersist()
+    frame.unpersist()
 
+    log_models = [m for m, f in fits.items() if f["transform"] == "log1p"]
+    winner = log_models[T.best_index([fits[m]["metrics"]["rmse"] for m in log_models])]
+    rows = [{"model": m, "target_transform": f["transform"], **f["metrics"], "is_best": m == winner}
+            for m, f in fits.items()]
     w = fits[winner]
-    bundle = PriceBundle(model_name=winner, kind=w["kind"], target_transform=w["transform"],
-                         cleaning=prep.cleaning, vocab=prep.vocab, feature_means=means,
-                         linear=w.get("linear"), tree=w.get("tree"), metrics=w["metrics"],
-                         params={k: v for k, v in w["params"].items()
-                                 if isinstance(v, (int, float, str)) or v is None})
-    if winner == "gradient_boosting":
-        c = w["params"]
-        rounds = min(c["rounds"], budget.max_trees or c["rounds"])
-        depth = min(c["max_depth"], budget.max_depth or c["max_depth"])
-        train = vec.where(F.col("split") == "train")
-        bundle.lower = Q.fit_quantile_booster(train, 0.05, rounds, c["learning_rate"], depth,
-                                              c["row_share"], P.SEED)
-        bundle.upper = Q.fit_quantile_booster(train, 0.95, rounds, c["learning_rate"], depth,
-                                              c["row_share"], P.SEED)
-    else:
-        log.warning("winner %s is not gradient boosting: the bundle has no intervals", winner)
-    frame.unpersist()
-    vec.unpersist()
-    return rows, bundle
+    return rows, PriceBundle(model_name=winner, kind="linear", target_transform="log1p",
+                             cleaning=prep.cleaning, vocab=prep.vocab, feature_means=means,
+                             linear=w["fit"], metrics=w["metrics"], params=w["params"])
 
 
 LEADERBOARD_DDL = ("model string, target_transform string, rmse double, mae double, "
                    "mape double, r2 double, is_best boolean")
 
 
-def train_price_models(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tune and compare six price models, write the leaderboard and save the winner."""
+def train_linear_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tune and compare four linear price models, write the leaderboard and save the winner."""
     prep = prepare_sales(spark, sf_dir)
-    rows, bundle = fit_price_models(spark, prep, P.TREE_BUDGET)
+    rows, bundle = fit_price_models(prep)
     bundle.save(bundle_path(spark, sf_dir))
     board = spark.createDataFrame(
         [(r["model"], r["target_transform"], r["rmse"], r["mae"], r["mape"], r["r2"],
@@ -136,69 +102,52 @@ def ensure_bundle(spark: SparkSession, sf_dir: str) -> PriceBundle:
     """The saved price bundle for this sale history, training it first when absent."""
     path = bundle_path(spark, sf_dir)
     if not bundle_exists(spark, path):
-        train_price_models(spark, sf_dir)
+        train_linear_models(spark, sf_dir)
     return PriceBundle.load(spark, path)
 
 
-def _search_rows(spark, sf_dir, kind, space, columns, ddl):
-    prep = prepare_sales(spark, sf_dir)
-    vec = T.vector_frame(model_frame(prep.featured)).cache()
-    res = T.tree_search(vec, kind, space, P.SEED, P.TREE_BUDGET)
-    vec.unpersist()
-    out = []
-    for r in res.rows:
-        out.append(tuple(r[c] for c in columns) + (r["cv_rmse"], r["candidate"] == res.best))
-    return spark.createDataFrame(out, ddl), res
-
-
-def forest_random_search(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df, _ = _search_rows(
-        spark, sf_dir, "forest", P.FOREST_SPACE,
-        ["candidate", "num_trees", "max_depth", "min_leaf", "feature_share"],
-        "candidate int, num_trees int, max_depth int, min_leaf int, feature_share string, "
-        "cv_rmse double, is_best boolean")
-    return df.withColumn("max_depth", F.coalesce(F.col("max_depth"), F.lit(30)))
-
-
-def boosting_random_search(spark: SparkSession, sf_dir: str) -> DataFrame:
-    df, _ = _search_rows(
-        spark, sf_dir, "boosting", P.BOOSTING_SPACE,
-        ["candidate", "rounds", "learning_rate", "max_depth", "row_share", "column_share",
-         "l1", "l2"],
-        "candidate int, rounds int, learning_rate double, max_depth int, row_share double, "
-        "column_share double, l1 double, l2 double, cv_rmse double, is_best boolean")
-    return df
+def train_forest_model(spark: SparkSession, sf_dir: str, num_trees: int = 200, max_depth: int = 10,
+                       min_leaf: int = 4, feature_share: float = 0.5, seed: int = P.SEED) -> DataFrame:
+    """Fit one random forest at the given settings, test it and save its bundle.
 
-
-def quantile_boosting_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """5% and 95% quantile boosting with the best boosting settings; test-row intervals."""
+    Every priced training sale is used, copies included; one row tells the settings as fitted
+    and the errors over every priced test sale in dollars.
+    """
     prep = prepare_sales(spark, sf_dir)
-    frame = model_frame(prep.featured)
-    vec = T.vector_frame(frame).cache()
-    res = T.tree_search(vec, "boosting", P.BOOSTING_SPACE, P.SEED, P.TREE_BUDGET)
-    c = res.rows[res.best]
-    rounds = min(c["rounds"], P.TREE_BUDGET.max_trees or c["rounds"])
-    depth = min(c["max_depth"], P.TREE_BUDGET.max_depth or c["max_depth"])
-    train = vec.where(F.col("split") == "train")
-    lo = Q.fit_quantile_booster(train, 0.05, rounds, c["learning_rate"], depth, c["row_share"])
-    hi = Q.fit_quantile_booster(train, 0.95, rounds, c["learning_rate"], depth, c["row_share"])
-    test = vec.where(F.col("split") == "test").dropDuplicates([P.ID_COL])
-    scored = hi.predict(lo.predict(test, out="qlo"), out="qhi")
-    a, b = F.expm1(F.col("qlo")), F.expm1(F.col("qhi"))
-    return scored.select(P.ID_COL, F.least(a, b).alias("lower"), F.greatest(a, b).alias("upper"),
-                         F.col("price").cast("long").alias("actual_price"))
+    frame, means = filled_frame(prep.featured)
+    vec = T.vector_frame(frame.where(F.col("y").isNotNull())).cache()
+    train, test = (vec.where(F.col("split") == side) for side in ("train", "test"))
+    model = RandomForestRegressor(
+        featuresCol="features", labelCol="y", numTrees=num_trees, maxDepth=max_depth,
+        minInstancesPerNode=min_leaf, featureSubsetStrategy=str(feature_share), seed=seed).fit(train)
+    metrics = model.transform(test).agg(*R.regression_metric_columns(
+        F.expm1("prediction"), F.col("price").cast("double"))).first().asDict()
+    settings = {"num_trees": model.getNumTrees, "max_depth": model.getMaxDepth(),
+                "min_leaf": model.getMinInstancesPerNode(),
+                "feature_share": float(model.getFeatureSubsetStrategy())}
+    PriceBundle(model_name="random_forest", kind="random_forest", target_transform="log1p",
+                cleaning=prep.cleaning, vocab=prep.vocab, feature_means=means, tree=model,
+                metrics=metrics, params=settings, random_state=seed
+                ).save(bundle_path(spark, sf_dir, "forest_bundle"))
+    row = (*settings.values(), train.count(), test.count(),
+           *(metrics[m] for m in ("rmse", "mae", "mape", "r2")))
+    vec.unpersist()
+    return spark.createDataFrame([row], "num_trees int, max_depth int, min_leaf int, feature_share double, "
+                                        "train_rows bigint, test_rows bigint, rmse double, mae double, "
+                                        "mape double, r2 double")
 
 
 def _quantile_forest(vec: DataFrame, label: str) -> Q.QuantileForest:
     """Quantile regression forest with its usual defaults: deep trees, at least 5 rows a leaf."""
-    return Q.fit_quantile_forest(vec.where(F.col("split") == "train"), seed=P.SEED, label=label,
+    priced = (F.col("split") == "train") & F.col("y").isNotNull()
+    return Q.fit_quantile_forest(vec.where(priced), seed=P.SEED, label=label,
                                  **P.QUANTILE_FOREST_PARAMS)
 
 
 def quantile_forest_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Untuned quantile forest on log price: 5%, 50%, 95% for every distinct test sale."""
     prep = prepare_sales(spark, sf_dir)
-    vec = T.vector_frame(model_frame(prep.featured)).cache()
+    vec = T.vector_frame(filled_frame(prep.featured)[0]).cache()
     qf = _quantile_forest(vec, "y")
     test = vec.where(F.col("split") == "test").dropDuplicates([P.ID_COL])
     q = qf.predict(test, P.ID_COL, [0.05, 0.5, 0.95])
@@ -211,7 +160,7 @@ def quantile_forest_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_quantile_forest_track(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantile forests on log and raw price; the better one is saved with native quantiles."""
     prep = prepare_sales(spark, sf_dir)
-    frame = model_frame(prep.featured).cache()
+    frame, means = filled_frame(prep.featured)
     vec = T.vector_frame(frame).cache()
     test = vec.where(F.col("split") == "test")
     rows, models = [], {}
@@ -228,9 +177,7 @@ def train_quantile_forest_track(spark: SparkSession, sf_dir: str) -> DataFrame:
     transform = rows[best][0]
     bundle = PriceBundle(model_name="quantile_forest", kind="quantile_forest",
                          target_transform=transform, cleaning=prep.cleaning, vocab=prep.vocab,
-                         feature_means=feature_means(frame.where(F.col("split") == "train"),
-                                                     len(prep.feature_names())),
-                         qforest=models[transform],
+                         feature_means=means, qforest=models[transform],
                          metrics=dict(zip(["rmse", "mae", "mape", "r2"], rows[best][1:])))
     bundle.save(bundle_path(spark, sf_dir, "quantile_forest_bundle"))
     return spark.createDataFrame([r + (i == best,) for i, r in enumerate(rows)],

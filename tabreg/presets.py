@@ -1,4 +1,4 @@
-"""The residential-sales preset: the column lists, scales and search spaces that make the
+"""The residential-sales preset: the column lists, scales and penalty grids that make the
 generic operators of this package clean, encode and model a table of house sales.
 
 Every operator takes its column lists as parameters; this module only names the values used
@@ -8,7 +8,6 @@ for the `home_sales` family of tables (`home_sales`, `listing_feed`, `probe_hous
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 # Identity and target.
 ID_COL = "order_no"
@@ -97,7 +96,6 @@ INT_FEATURES = {
 # Evaluation protocol.
 TEST_PERCENT = 20
 N_FOLDS = 5
-N_RANDOM_CANDIDATES = 30
 
 
 def log_space(lo: float, hi: float, n: int) -> list[float]:
@@ -110,25 +108,6 @@ RIDGE_ALPHAS = log_space(0.001, 100.0, 30)
 LASSO_ALPHAS = log_space(0.001, 10.0, 30)
 LASSO_MAX_ITER = 50_000
 
-# Random-forest space (256 points). No depth limit (None) becomes 30, the deepest MLlib tree.
-FOREST_SPACE = {
-    "num_trees": [200, 300, 400, 500],
-    "max_depth": [None, 10, 20, 30],
-    "min_leaf": [1, 2, 4, 8],
-    "feature_share": ["sqrt", "0.3", "0.5", "0.8"],
-}
-
-# Gradient-boosting space (6,480 points).
-BOOSTING_SPACE = {
-    "rounds": [300, 500, 800, 1200],
-    "learning_rate": [0.01, 0.03, 0.05, 0.1],
-    "max_depth": [3, 4, 5, 6, 8],
-    "row_share": [0.6, 0.8, 1.0],
-    "column_share": [0.6, 0.8, 1.0],
-    "l1": [0.0, 0.1, 1.0],
-    "l2": [0.1, 1.0, 5.0],
-}
-
 # Columns of the raw sale record that a profile treats as the key size and quality measures.
 CORRELATION_COLUMNS = [
     "sale_price", "overall_qual", "gr_liv_area", "first_flr_sf", "total_bsmt_sf", "garage_cars",
@@ -142,23 +121,3 @@ QUANTILE_FOREST_PARAMS = {"numTrees": 50, "maxDepth": 25, "minInstancesPerNode":
 # Default pair of stored models compared head to head.
 FIRST_MODEL = "gbt_log"
 SECOND_MODEL = "qforest_log"
-
-
-@dataclass
-class TreeBudget:
-    """How many candidates, folds, trees (or rounds) and levels a tree-model search may spend.
-
-    `max_trees` and `max_depth` cap what a drawn candidate actually fits; None leaves the
-    candidate as drawn. The full protocol is 30 candidates x 5 folds with the spaces above.
-    """
-
-    candidates: int = N_RANDOM_CANDIDATES
-    folds: int = N_FOLDS
-    max_trees: int | None = None
-    max_depth: int | None = None
-
-
-# The budget the registered jobs use on a single machine: every drawn candidate is scored
-# by 5-fold cross-validation, but fits are capped so a search finishes in minutes.
-TREE_BUDGET = TreeBudget(candidates=2, folds=N_FOLDS, max_trees=20, max_depth=6)
-FULL_TREE_BUDGET = TreeBudget()

@@ -1,7 +1,8 @@
 """A keyed table that is upserted in versions, for merges that must survive failures.
 
-Each upsert writes a complete new version folder and only then repoints a one-row pointer
-table at it, so a failure mid-write leaves the previous version readable. The merge rule
+Each upsert writes a complete new version folder and only then adds a row with the next
+version number to a small table of versions. Nothing is ever replaced, so a failure at any
+moment leaves the previous version current. The merge rule
 is a function of (existing rows ∪ new rows), so applying the same input twice, or inputs
 in any order, gives the same table when the rule is an order-free reduction.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabreg.sources.tables import read_optional
 
@@ -20,14 +21,13 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pointer = f"{self.root}/_current"
+        self.pointer = f"{self.root}/versions"
 
     def current_path(self) -> str | None:
         ptr = read_optional(self.spark, self.pointer)
         if ptr is None:
             return None
-        row = ptr.first()
-        return None if row is None else row["path"]
+        return ptr.agg(F.max_by("path", "version").alias("path")).first()["path"]
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
@@ -41,6 +41,8 @@ class VersionedTable:
         merged = reduce(rows, keys, order)
         path = f"{self.root}/v-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(path,)], "path string").coalesce(1) \
-            .write.mode("overwrite").parquet(self.pointer)
+        known = read_optional(self.spark, self.pointer)
+        last = None if known is None else known.agg(F.max("version")).first()[0]
+        self.spark.createDataFrame([((last or 0) + 1, path)], "version long, path string") \
+            .coalesce(1).write.mode("append").parquet(self.pointer)
         return self.spark.read.parquet(path)
