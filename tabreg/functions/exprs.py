@@ -69,8 +69,9 @@ def pearson(x: Column, y: Column) -> Column:
     sy = F.stddev_samp(ys)
     denom = sx * sy
     r = F.try_divide(cov, F.when(denom > 0, denom))
-    # Clamp the rounding noise that can push |r| a hair past 1.
-    return F.when(F.count(xs) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # Clamp the rounding noise that can push |r| a hair past 1; `least` would turn a null into 1.
+    return F.when((F.count(xs) >= 2) & r.isNotNull(),
+                  F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pairs(x: Column, y: Column) -> Column:

@@ -27,7 +27,10 @@ ship_by_value(__name__)
 
 @dataclass
 class Moments:
-    """Sufficient statistics of (x, y) over a set of rows."""
+    """Sufficient statistics of (x - shift, y) over a set of rows.
+
+    The shift is a typical row, so that squares stay small and variances keep their digits.
+    """
 
     n: float
     sx: np.ndarray
@@ -35,6 +38,7 @@ class Moments:
     sxx: np.ndarray
     sxy: np.ndarray
     syy: float
+    shift: np.ndarray | float = 0.0
 
     @classmethod
     def zeros(cls, p: int) -> "Moments":
@@ -42,7 +46,8 @@ class Moments:
 
     def __add__(self, o: "Moments") -> "Moments":
         return Moments(self.n + o.n, self.sx + o.sx, self.sy + o.sy, self.sxx + o.sxx,
-                       self.sxy + o.sxy, self.syy + o.syy)
+                       self.sxy + o.sxy, self.syy + o.syy,
+                       self.shift if self.n else o.shift)
 
     @property
     def p(self) -> int:
@@ -53,28 +58,29 @@ class Moments:
                                self.sxx.ravel()])
 
     @classmethod
-    def from_flat(cls, v: np.ndarray, p: int) -> "Moments":
+    def from_flat(cls, v: np.ndarray, p: int, shift: np.ndarray | float = 0.0) -> "Moments":
         v = np.asarray(v, dtype=float)
-        return cls(v[0], v[3:3 + p], v[1], v[3 + 2 * p:].reshape(p, p), v[3 + p:3 + 2 * p], v[2])
+        return cls(v[0], v[3:3 + p], v[1], v[3 + 2 * p:].reshape(p, p), v[3 + p:3 + 2 * p], v[2],
+                   shift)
 
     def mean_x(self) -> np.ndarray:
-        return self.sx / self.n
+        return self.sx / self.n + self.shift
 
     def mean_y(self) -> float:
         return self.sy / self.n
 
     def cov_xx(self) -> np.ndarray:
-        m = self.mean_x()
+        m = self.sx / self.n
         return self.sxx / self.n - np.outer(m, m)
 
     def cov_xy(self) -> np.ndarray:
-        return self.sxy / self.n - self.mean_x() * self.mean_y()
+        return self.sxy / self.n - self.sx / self.n * self.mean_y()
 
     def std_x(self) -> np.ndarray:
         return np.sqrt(np.maximum(np.diag(self.cov_xx()), 0.0))
 
 
-def _partial_moments(key_col: str, x_col: str, y_col: str, p: int):
+def _partial_moments(key_col: str, x_col: str, y_col: str, p: int, shift: np.ndarray):
     def run(batches):
         acc: dict[int, Moments] = {}
         for b in batches:
@@ -83,7 +89,7 @@ def _partial_moments(key_col: str, x_col: str, y_col: str, p: int):
             keys = b.column(key_col).to_numpy(zero_copy_only=False)
             xs = b.column(x_col)
             flat = xs.flatten().to_numpy(zero_copy_only=False).astype(float)
-            X = flat.reshape(-1, p) if p else np.zeros((b.num_rows, 0))
+            X = flat.reshape(-1, p) - shift if p else np.zeros((b.num_rows, 0))
             y = b.column(y_col).to_numpy(zero_copy_only=False).astype(float)
             for k in np.unique(keys):
                 sel = keys == k
@@ -132,10 +138,12 @@ def moments_by_key(df: DataFrame, key: F.Column, x: F.Column, y: F.Column, p: in
     """
     size = 3 + 2 * p + p * p
     src = df.select(key.cast("int").alias("key"), x.alias("x"), y.cast("double").alias("y"))
-    partial = src.mapInArrow(_partial_moments("key", "x", "y", p),
+    typical = src.select("x").first()
+    shift = np.array(typical["x"] if typical else np.zeros(p), dtype=float)
+    partial = src.mapInArrow(_partial_moments("key", "x", "y", p, shift),
                              "key int, stats array<double>")
     sums = sum_arrays_by_key(partial, size, src.rdd.getNumPartitions(), fan_in)
-    return {k: Moments.from_flat(v, p) for k, v in sums.items()}
+    return {k: Moments.from_flat(v, p, shift) for k, v in sums.items()}
 
 
 def _partial_pairwise(p: int):
@@ -192,6 +200,7 @@ def combine(ms: list[Moments], p: int) -> Moments:
 
 def sse(m: Moments, b0: float, beta: np.ndarray) -> float:
     """Sum of squared errors of y - b0 - x'beta over the rows summarised by `m`."""
+    b0 = b0 + float(np.sum(beta * m.shift))
     v = (m.syy - 2 * b0 * m.sy - 2 * beta @ m.sxy + m.n * b0 * b0
          + 2 * b0 * (beta @ m.sx) + beta @ m.sxx @ beta)
     return max(float(v), 0.0)

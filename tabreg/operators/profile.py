@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabreg.functions.exprs import col, equal_width_bin, pairs, pearson, round_even
 from tabreg.operators import linear as L
+from tabreg.operators.order_statistics import exact_quantiles
 from tabreg.operators.cleaning import is_numeric, numeric_columns
 
 
@@ -50,20 +51,26 @@ def describe(df: DataFrame, columns: list[str] | None = None,
              approx_accuracy: int | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles, max of each numeric column, in one job.
 
-    Exact quartiles interpolate linearly between order statistics (position (n-1)q);
+    Exact quartiles interpolate linearly between order statistics (position (n-1)q). Those of
+    ids, prices and fractions, which have any number of distinct values, are found by rank;
     with `approx_accuracy`, quartiles are actual values within rank error n/accuracy.
     """
     cols = columns if columns is not None else numeric_columns(df)
+    many = [] if approx_accuracy else [
+        c for c in cols if df.schema[c].dataType.typeName() not in ("byte", "short", "integer")]
+    quartiles = exact_quantiles(df, many, [0.25, 0.5, 0.75]) if many else {}
     aggs = []
     for i, c in enumerate(cols):
         x = col(c).cast("double")
-        if approx_accuracy:
+        if c in quartiles:
+            q = F.array(*[F.lit(v).cast("double") for v in quartiles[c]])
+        elif approx_accuracy:
             q = F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy)
         else:
             q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         aggs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+            F.stddev_samp(x - F.lit(quartiles.get(c, [0, 0.0])[1] or 0.0)).alias("std"), F.min(x).alias("min"),
             q.alias("q"), F.max(x).alias("max")).alias(f"s{i}"))
     row = df.agg(*aggs)
     e = F.explode(F.array(*[F.col(f"s{i}") for i in range(len(cols))]))
@@ -152,21 +159,26 @@ def target_correlations(df: DataFrame, target: str, columns: list[str], top: int
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, IQR, 1.5 x IQR whiskers and outlier count of `value` per group."""
+    """Quartiles, IQR, 1.5 x IQR whiskers and outlier count of `value` per group.
+
+    Equal values of a group are counted before anything is joined on the group, so a group
+    with most of the rows brings only its distinct values.
+    """
     g, v = col(group).alias("g"), col(value).cast("double").alias("v")
     base = df.select(g, v).where(F.col("g").isNotNull() & F.col("v").isNotNull())
-    q = (base.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+    counts = base.groupBy("g", "v").agg(F.count(F.lit(1)).alias("k"))
+    q = (counts.groupBy("g").agg(
+        F.sum("k").alias("n"),
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("k")).alias("q"))
         .select("g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                 F.col("q")[2].alias("q3"))
         .withColumn("iqr", F.col("q3") - F.col("q1")))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    w = (base.join(q, "g").groupBy("g", "n", "q1", "median", "q3", "iqr").agg(
+    w = (counts.join(q, "g").groupBy("g", "n", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("whisker_high"),
-        F.count_if((F.col("v") < lo) | (F.col("v") > hi)).alias("outliers")))
+        F.sum(F.when((F.col("v") < lo) | (F.col("v") > hi), F.col("k")).otherwise(0)).alias("outliers")))
     return w.select(F.col("g").alias(group), F.col("n").cast("long"), "q1", "median", "q3",
                     "iqr", "whisker_low", "whisker_high", F.col("outliers").cast("long"))
 

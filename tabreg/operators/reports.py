@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabreg.functions.exprs import col, hash_bucket, pearson, round_even, round_to_long
+from tabreg.operators.order_statistics import exact_quantiles
 
 
 def prediction_report(pred: DataFrame, keys: tuple[str, ...] = ("model_name", "order_no")
@@ -129,7 +130,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
 def pick_exemplars(pred: DataFrame) -> DataFrame:
     """Nearest the median estimate, highest actual, most negative error; ties: smaller id."""
-    m = pred.agg(F.median("predicted").alias("m")).first()["m"]
+    m = exact_quantiles(pred, ["predicted"], [0.5])["predicted"][0]
     dist = F.abs(F.col("predicted") - F.lit(m))
     under = F.col("predicted") - F.col("actual_price")
     row = pred.agg(

@@ -177,6 +177,29 @@ def score_raw(bundle: PriceBundle, raw: DataFrame, carry: list[str],
     return bundle.predict(prepared, key).drop("x")
 
 
+def feature_drift(bundle: PriceBundle, raw: DataFrame) -> list[tuple[str, str]]:
+    """('missing' | 'extra', feature): indicator columns that only the bundle or only `raw` has.
+
+    An extra level has no column in the model and scores as the baseline level.
+    """
+    own = FE.fit_vocabulary(C.apply_cleaning(raw, bundle.cleaning))
+    seen = {(c, level) for c in own.columns for level in own.levels[c]}
+    known = {(c, level) for c in bundle.vocab.columns for level in bundle.vocab.levels[c]}
+    return ([("missing", f"{c}_{level}") for c, level in sorted(set(bundle.vocab.kept()) - seen)]
+            + [("extra", f"{c}_{level}") for c, level in sorted(seen - known)])
+
+
+def score_differences(one: PriceBundle, other: PriceBundle, raw: DataFrame) -> DataFrame:
+    """rows, mismatches: how many rows of `raw` the two bundles give another price or interval."""
+    def scores(bundle: PriceBundle, name: str) -> DataFrame:
+        return score_raw(bundle, raw, [P.ID_COL]).select(
+            P.ID_COL, F.struct("predicted", "lower", "upper").alias(name))
+
+    return scores(one, "a").join(scores(other, "b"), P.ID_COL, "full").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(~F.col("a").eqNullSafe(F.col("b"))).cast("long").alias("mismatches"))
+
+
 def coverage_and_errors(report: DataFrame) -> dict:
     """Interval coverage, MAE and MAPE over rows with a known price (a scoring check)."""
     r = report.where(F.col("actual_price").isNotNull()).agg(

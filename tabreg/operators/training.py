@@ -23,10 +23,9 @@ class LinearFit:
     coefficients: list[float]
 
     def predict(self, x: F.Column) -> F.Column:
-        """b0 + x'b as a built-in expression (no Python in the scoring path)."""
-        coef = F.array(*[F.lit(float(c)) for c in self.coefficients])
-        return F.aggregate(F.zip_with(x, coef, lambda a, b: a * b), F.lit(float(self.intercept)),
-                           lambda acc, v: acc + v)
+        """b0 + x'b, written out over the non-zero coefficients so that Spark compiles it."""
+        return sum((x[i] * F.lit(float(c)) for i, c in enumerate(self.coefficients) if c),
+                   F.lit(float(self.intercept)))
 
     def to_json(self) -> dict:
         return {"intercept": self.intercept, "coefficients": list(map(float, self.coefficients))}

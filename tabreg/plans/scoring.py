@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +10,13 @@ from tabreg.functions.exprs import round_even, round_to_long
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
 from tabreg.operators import reports as R
-from tabreg.operators.scoring import PriceBundle, coverage_and_errors, score_raw
-from tabreg.plans.common import raw_sales
-from tabreg.plans.training import ensure_bundle
+from tabreg.operators.scoring import (PriceBundle, coverage_and_errors, feature_drift,
+                                      score_differences, score_raw)
+from tabreg.plans.common import prepare_sales, raw_sales
+from tabreg.plans.training import ensure_bundle, fit_price_models
 from tabreg.session import work_dir
 from tabreg.sources.store import VersionedTable
-from tabreg.sources.tables import SALE_FIELDS, read_table, schema_drift, write_table
-
-log = logging.getLogger(__name__)
+from tabreg.sources.tables import SALE_FIELDS, read_table, write_table
 
 REPORT_COLUMNS = ["order_no", "pid", "predicted_price", "price_lower", "price_upper",
                   "interval_width", "actual_price", "error", "error_pct"]
@@ -71,40 +68,36 @@ def score_rows(bundle: PriceBundle, raw: DataFrame, carry: list[str]) -> DataFra
     return price_report(scored)
 
 
-def _log_checks(bundle: PriceBundle, batch: DataFrame, report: DataFrame) -> None:
-    drift = schema_drift(batch.schema, read_table_schema())
-    if drift:
-        log.info("scoring batch columns against the sale fields: %s", drift)
-    log.info("scoring check for %s: %s", bundle.model_name, coverage_and_errors(report))
-
+def store_scores(bundle: PriceBundle, raw: DataFrame, path: str) -> DataFrame:
+    """Score `raw` into the prediction table at `path`, with a small table of checks beside it.
 
-def read_table_schema():
-    from tabreg.sources.tables import SALE_SCHEMA
-    return SALE_SCHEMA
+    `<path>_checks` (check, feature, value) names each feature that only the model or only the
+    batch has, and gives the priced rows' number, interval coverage, MAE and MAPE.
+    """
+    report = score_rows(bundle, raw, [P.ID_COL, P.PARCEL_COL])
+    write_table(report.select(*REPORT_COLUMNS), path)
+    stored = raw.sparkSession.read.parquet(path)
+    checks = [(f"{side} feature", name, None) for side, name in feature_drift(bundle, raw)]
+    checks += [(name, None, None if value is None else float(value))
+               for name, value in coverage_and_errors(stored).items()]
+    write_table(raw.sparkSession.createDataFrame(
+        checks, "check string, feature string, value double"), f"{path}_checks")
+    return stored
 
 
 def score_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Price the current version of every listing; write the prediction table."""
     bundle = ensure_bundle(spark, sf_dir)
     current = current_listings(listings(spark, sf_dir))
-    report = score_rows(bundle, current.select(*SALE_FIELDS), [P.ID_COL, P.PARCEL_COL])
-    path = work_dir(spark, sf_dir, "listing_predictions")
-    write_table(report.select(*REPORT_COLUMNS), path)
-    stored = spark.read.parquet(path)
-    _log_checks(bundle, current, stored)
-    return stored
+    return store_scores(bundle, current.select(*SALE_FIELDS),
+                        work_dir(spark, sf_dir, "listing_predictions"))
 
 
 def score_sales_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every distinct past sale (training rows included) and check coverage."""
     bundle = ensure_bundle(spark, sf_dir)
     sales = raw_sales(spark, sf_dir).dropDuplicates([P.ID_COL])
-    report = score_rows(bundle, sales, [P.ID_COL, P.PARCEL_COL])
-    path = work_dir(spark, sf_dir, "sales_predictions")
-    write_table(report.select(*REPORT_COLUMNS), path)
-    stored = spark.read.parquet(path)
-    log.info("sales history check: %s", coverage_and_errors(stored))
-    return stored
+    return store_scores(bundle, sales, work_dir(spark, sf_dir, "sales_predictions"))
 
 
 def score_probe_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -210,16 +203,12 @@ def response_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bundle_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reload the saved bundle and score the sale history twice: identical results."""
-    from tabreg.plans.training import bundle_path
-    first = ensure_bundle(spark, sf_dir)
-    again = PriceBundle.load(spark, bundle_path(spark, sf_dir))
+    """Train a model, save and reload it, and count the past sales that the two price apart."""
+    fitted = fit_price_models(prepare_sales(spark, sf_dir))[1]
+    path = work_dir(spark, sf_dir, "roundtrip_bundle")
+    fitted.save(path)
     sales = raw_sales(spark, sf_dir).dropDuplicates([P.ID_COL])
-    a = score_raw(first, sales, [P.ID_COL]).select(P.ID_COL, F.col("predicted").alias("a"))
-    b = score_raw(again, sales, [P.ID_COL]).select(P.ID_COL, F.col("predicted").alias("b"))
-    return a.join(b, P.ID_COL, "full").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(~F.col("a").eqNullSafe(F.col("b"))).cast("long").alias("mismatches"),
-        F.lit(first.model_name).alias("model_name"),
-        F.lit(first.interval_kind).alias("interval_kind"))
+    return score_differences(fitted, PriceBundle.load(spark, path), sales).select(
+        "rows", "mismatches", F.lit(fitted.model_name).alias("model_name"),
+        F.lit(fitted.interval_kind).alias("interval_kind"))
 

@@ -6,6 +6,8 @@ from per-fold sufficient statistics. Forests are fitted at given settings, on al
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from tabreg.sources.bundle import bundle_exists
 from tabreg.sources.tables import write_table
 
 
+log = logging.getLogger(__name__)
+
+
 def bundle_path(spark: SparkSession, sf_dir: str, name: str = "price_bundle") -> str:
     return work_dir(spark, sf_dir, name)
 
@@ -102,6 +107,7 @@ def ensure_bundle(spark: SparkSession, sf_dir: str) -> PriceBundle:
     """The saved price bundle for this sale history, training it first when absent."""
     path = bundle_path(spark, sf_dir)
     if not bundle_exists(spark, path):
+        log.warning("no saved price model for %s: training one first", sf_dir)
         train_linear_models(spark, sf_dir)
     return PriceBundle.load(spark, path)
 

@@ -41,13 +41,11 @@ def work_dir(spark: SparkSession, source_dir: str, stage: str) -> str:
 
 
 def spread(df):
-    """Repartition a read that arrived in fewer partitions than the cluster has cores.
+    """Deal the rows of a table stored as a single file to all cores.
 
-    A table stored as one large file with one row group reads as a single partition; a
-    round-robin repartition lets every core work. Reads that already have enough
-    partitions (any table of real size) pass through without a shuffle.
+    One file is often one row group, which a single task has to read whole. A table of
+    several files is split by Spark's own read settings and passes without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if len(df.inputFiles()) == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df

@@ -6,7 +6,8 @@ from sale_rows import frame, row
 from tabreg import presets as P
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
-from tabreg.operators.scoring import PriceBundle, score_raw
+from tabreg.operators.scoring import (PriceBundle, feature_drift, score_differences,
+                                      score_raw)
 from tabreg.operators.training import LinearFit
 
 
@@ -60,3 +61,20 @@ def test_linear_scoring_plan_stays_in_the_jvm(spark):
     bundle, raw = _bundle(spark)
     plan = score_raw(bundle, raw, ["order_no"])._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan  # narrow, no Python, no shuffle
+
+
+def test_drift_names_levels_on_one_side_only(spark):
+    bundle, _ = _bundle(spark)
+    batch = C.null_missing_tokens(frame(spark, [row(1, neighborhood="NAmes"), row(2, neighborhood="Edwards")]))
+    assert feature_drift(bundle, batch) == [("extra", "neighborhood_Edwards")]
+    only_baseline = batch.where("order_no = 0").union(
+        C.null_missing_tokens(frame(spark, [row(3, neighborhood="Gilbert")])))
+    assert feature_drift(bundle, only_baseline) == [("missing", "neighborhood_NAmes")]
+
+
+def test_score_differences_find_a_changed_coefficient(spark):
+    bundle, raw = _bundle(spark)
+    other, _ = _bundle(spark)
+    assert tuple(score_differences(bundle, other, raw).first()) == (8, 0)
+    other.linear.coefficients[P.BASE_FEATURES.index("overall_qual")] += 0.01
+    assert tuple(score_differences(bundle, other, raw).first()) == (8, 8)

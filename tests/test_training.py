@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tabreg.operators import linear as L
 from tabreg.operators.profile import target_skew
 from tabreg.operators.reports import latest_per_key
-from tabreg.operators.scoring import PriceBundle, score_raw
+from tabreg.operators.scoring import PriceBundle, score_differences, score_raw
 from tabreg.plans import training
 from tabreg.plans.common import raw_sales
 from tabreg.sources.store import VersionedTable
@@ -55,3 +55,20 @@ def test_every_test_sale_gets_an_interval(spark, small):
     found = training.quantile_forest_intervals(spark, small)
     assert {r[0] for r in expected.collect()} == {r[0] for r in found.collect()}
     assert found.where("q05 > q50 or q50 > q95").count() == 0
+
+
+def test_interval_bundle_scores_the_same_after_reloading(spark, small, tmp_path):
+    from tabreg.operators.quantiles import fit_quantile_forest
+    from tabreg.operators.training import vector_frame
+    from tabreg.plans.common import filled_frame, prepare_sales
+    prep = prepare_sales(spark, small)
+    frame, means = filled_frame(prep.featured)
+    forest = fit_quantile_forest(vector_frame(frame).where("y is not null"), numTrees=5, maxDepth=4)
+    bundle = PriceBundle(model_name="quantile_forest", kind="quantile_forest", target_transform="log1p",
+                         cleaning=prep.cleaning, vocab=prep.vocab, feature_means=means, qforest=forest)
+    bundle.save(str(tmp_path / "bundle"))
+    sales = raw_sales(spark, small).dropDuplicates(["order_no"])
+    again = PriceBundle.load(spark, str(tmp_path / "bundle"))
+    row = score_differences(bundle, again, sales).first()
+    assert row.rows == sales.count() and row.mismatches == 0
+    assert score_raw(again, sales, ["order_no"]).where("lower <= predicted and predicted <= upper").count() == row.rows
