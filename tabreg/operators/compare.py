@@ -97,6 +97,13 @@ def outlier_gaps(joined: DataFrame, segments: DataFrame) -> DataFrame:
         (F.col("price_first") - F.col("price_second")).alias("gap"))
 
 
+def probe_study(joined: DataFrame, segments: DataFrame) -> DataFrame:
+    """Both models' estimates, their gap and interval widths for every probe that both scored."""
+    return segments.join(joined, "order_no").select(
+        "probe_set", "order_no", "segment", "price_first", "price_second",
+        (F.col("price_first") - F.col("price_second")).alias("gap"), "width_first", "width_second")
+
+
 def pair_effects(pred: DataFrame, probes: DataFrame) -> DataFrame:
     """Variant minus baseline rounded estimate, per probe pair and model scoring both."""
     roles = probes.where(F.col("pair_no").isNotNull() & F.col("role").isin("baseline", "variant"))

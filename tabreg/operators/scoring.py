@@ -189,6 +189,30 @@ def feature_drift(bundle: PriceBundle, raw: DataFrame) -> list[tuple[str, str]]:
             + [("extra", f"{c}_{level}") for c, level in sorted(seen - known)])
 
 
+def feature_alignment(bundle: PriceBundle, raw: DataFrame) -> DataFrame:
+    """feature, status, row_count: the model's features beside those that the rows of `raw` yield.
+
+    An indicator is 'matched' if both have its level, 'missing' (0 in every row) if only the
+    model has it and 'extra' (dropped) if only the rows have it. A column's baseline level has no
+    indicator. Plain columns have no row count.
+    """
+    spark = raw.sparkSession
+    columns = bundle.vocab.columns
+    levels = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).alias("level")) for c in columns]))
+    found = (C.apply_cleaning(raw, bundle.cleaning).select(levels.alias("e")).select("e.*").where("level is not null")
+             .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("row_count")))
+    known = spark.createDataFrame([(c, level, i > 0) for c in columns for i, level in enumerate(bundle.vocab.levels[c])],
+                                  "column_name string, level string, expected boolean")
+    status = (F.when(F.col("expected").isNull(), "extra").when(F.col("row_count").isNull(), "missing")
+              .otherwise("matched"))
+    indicators = known.join(found, ["column_name", "level"], "full").where("expected is null or expected").select(
+        F.concat_ws("_", "column_name", "level").alias("feature"), status.alias("status"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
+    plain = spark.createDataFrame([(c, "matched", None) for c in P.BASE_FEATURES + P.DERIVED_FEATURES],
+                                  "feature string, status string, row_count bigint")
+    return plain.unionByName(indicators)
+
+
 def score_differences(one: PriceBundle, other: PriceBundle, raw: DataFrame) -> DataFrame:
     """rows, mismatches: how many rows of `raw` the two bundles give another price or interval."""
     def scores(bundle: PriceBundle, name: str) -> DataFrame:

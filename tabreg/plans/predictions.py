@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tabreg import presets as P
 from tabreg.functions.exprs import equal_width_bin, round_to_long
+from tabreg.operators import calibration as CAL
 from tabreg.operators import compare as K
 from tabreg.operators import profile as PR
 from tabreg.operators import reports as R
 from tabreg.session import work_dir
 from tabreg.sources.store import VersionedTable
-from tabreg.sources.tables import read_table
+from tabreg.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -155,6 +156,28 @@ def pair_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
     return K.pair_effects(predictions(spark, sf_dir), read_table(spark, sf_dir, "probe_houses"))
 
 
+def probe_model_study(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two models side by side on every probe house that both scored, with its segment.
+
+    The table `probe_agreement` beside it tells how closely estimates and widths agree.
+    """
+    path = work_dir(spark, sf_dir, "probe_model_study")
+    write_table(K.probe_study(join_predictions(spark, sf_dir), probe_segments(spark, sf_dir)), path)
+    study = spark.read.parquet(path)
+    widths = K.uncertainty_agreement(study).select(F.col("r").alias("width_r"))
+    write_table(K.model_agreement(study).crossJoin(widths), work_dir(spark, sf_dir, "probe_agreement"))
+    return study
+
+
+def calibrate_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Correct each model's 90% bounds and check them; writes the bounds of every prediction."""
+    pred = predictions(spark, sf_dir)
+    shifts = CAL.interval_shifts(pred, P.SEED, P.TEST_PERCENT)
+    path = work_dir(spark, sf_dir, "calibrated_intervals")
+    write_table(CAL.shifted_bounds(pred, shifts), path)
+    return CAL.calibration_check(spark.read.parquet(path), shifts, P.SEED, P.TEST_PERCENT)
+
+
 def predicted_actual_grid(spark: SparkSession, sf_dir: str, bins: int = 30) -> DataFrame:
     """Counts of (rounded estimate bin, actual bin) per model on one shared range."""
     rows = predictions(spark, sf_dir).where(F.col("actual_price").isNotNull()).select(

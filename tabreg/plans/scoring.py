@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabreg import presets as P
@@ -10,10 +10,11 @@ from tabreg.functions.exprs import round_even, round_to_long
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
 from tabreg.operators import reports as R
-from tabreg.operators.scoring import (PriceBundle, coverage_and_errors, feature_drift,
-                                      score_differences, score_raw)
+from tabreg.operators.drift import column_drift
+from tabreg.operators.scoring import (PriceBundle, coverage_and_errors, feature_alignment,
+                                      feature_drift, score_differences, score_raw)
 from tabreg.plans.common import prepare_sales, raw_sales
-from tabreg.plans.training import ensure_bundle, fit_price_models
+from tabreg.plans.training import ensure_bundle, ensure_quantile_bundle, fit_price_models
 from tabreg.session import work_dir
 from tabreg.sources.store import VersionedTable
 from tabreg.sources.tables import SALE_FIELDS, read_table, write_table
@@ -62,9 +63,10 @@ def price_report(scored: DataFrame, actual: str = "__actual") -> DataFrame:
     return rep
 
 
-def score_rows(bundle: PriceBundle, raw: DataFrame, carry: list[str]) -> DataFrame:
+def score_rows(bundle: PriceBundle, raw: DataFrame, carry: list[str],
+               key: str = P.ID_COL) -> DataFrame:
     """Score raw rows; the known price is the raw sale_price, never an imputed one."""
-    scored = score_raw(bundle, raw.withColumn("__actual", F.col(P.TARGET)), carry + ["__actual"])
+    scored = score_raw(bundle, raw.withColumn("__actual", F.col(P.TARGET)), carry + ["__actual"], key)
     return price_report(scored)
 
 
@@ -93,6 +95,64 @@ def score_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
                         work_dir(spark, sf_dir, "listing_predictions"))
 
 
+def score_listings_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Price every current listing with the quantile forest: median and 90% bounds together."""
+    bundle = ensure_quantile_bundle(spark, sf_dir)
+    current = current_listings(listings(spark, sf_dir))
+    return store_scores(bundle, current.select(*SALE_FIELDS),
+                        work_dir(spark, sf_dir, "listing_quantile_predictions"))
+
+
+def latest_by_day(feed: DataFrame) -> DataFrame:
+    """Each day's last record of each listing; `closed_today` marks its first known price."""
+    priced = F.min(F.when(F.col(P.TARGET).isNotNull(), F.col("batch_day")))
+    first = priced.over(Window.partitionBy(P.ID_COL))
+    days = R.latest_per_key(feed.withColumn("first_priced", first), ["batch_day", P.ID_COL],
+                            ["received_at", "record_id"])
+    closed = F.col(P.TARGET).isNotNull() & (F.col("batch_day") <= F.col("first_priced"))
+    return days.withColumn("closed_today", closed).drop("first_priced")
+
+
+def score_listings_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Price each day's listings as they arrived, and check the estimates as listings close.
+
+    A day's run replaces that day's predictions only. `<table>_checks` holds, per day, number,
+    MAE, MAPE and interval coverage of the listings that closed.
+    """
+    bundle = ensure_bundle(spark, sf_dir)
+    carry = ["batch_day", "record_id", P.ID_COL, P.PARCEL_COL, "closed_today"]
+    report = score_rows(bundle, latest_by_day(listings(spark, sf_dir)), carry, key="record_id")
+    path = work_dir(spark, sf_dir, "daily_listing_predictions")
+    columns = ["batch_day", *REPORT_COLUMNS, "closed_today"]
+    (report.select(*columns).repartition("batch_day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_day").parquet(path))
+    stored = spark.read.parquet(path).select(*columns)
+    closed = stored.where("closed_today")
+    write_table(R.error_summary(closed, ["batch_day"]).join(
+        R.interval_coverage(closed, ["batch_day"]).select("batch_day", "coverage_pct"), "batch_day", "left"),
+        f"{path}_checks")
+    return stored
+
+
+def align_listing_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Features that the listings yield against the saved model's: matched, missing or extra.
+
+    Every listing row's features in the model's own order go to `aligned_listing_features`.
+    """
+    bundle = ensure_bundle(spark, sf_dir)
+    feed = C.null_missing_tokens(read_table(spark, sf_dir, "listing_feed"))
+    write_table(bundle.prepare(feed, ["record_id"]), work_dir(spark, sf_dir, "aligned_listing_features"))
+    return feature_alignment(bundle, feed)
+
+
+def listing_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Month by month, how far each field of the new listings has moved from the sale history."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("listed_at") / F.lit(86_400_000_000)).cast("int"))
+    feed = listings(spark, sf_dir).withColumn("month", F.trunc(day, "month"))
+    fields = [c for c in SALE_FIELDS if c not in (P.ID_COL, P.PARCEL_COL, P.TARGET)]
+    return column_drift(feed, raw_sales(spark, sf_dir), fields, "month")
+
+
 def score_sales_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every distinct past sale (training rows included) and check coverage."""
     bundle = ensure_bundle(spark, sf_dir)

@@ -112,6 +112,15 @@ def ensure_bundle(spark: SparkSession, sf_dir: str) -> PriceBundle:
     return PriceBundle.load(spark, path)
 
 
+def ensure_quantile_bundle(spark: SparkSession, sf_dir: str) -> PriceBundle:
+    """The saved quantile forest for this sale history, training it first when absent."""
+    path = bundle_path(spark, sf_dir, "quantile_forest_bundle")
+    if not bundle_exists(spark, path):
+        log.warning("no saved quantile forest for %s: training one first", sf_dir)
+        train_quantile_forest_track(spark, sf_dir)
+    return PriceBundle.load(spark, path)
+
+
 def train_forest_model(spark: SparkSession, sf_dir: str, num_trees: int = 200, max_depth: int = 10,
                        min_leaf: int = 4, feature_share: float = 0.5, seed: int = P.SEED) -> DataFrame:
     """Fit one random forest at the given settings, test it and save its bundle.
