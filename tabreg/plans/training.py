@@ -153,7 +153,7 @@ def train_forest_model(spark: SparkSession, sf_dir: str, num_trees: int = 200, m
 
 
 def _quantile_forest(vec: DataFrame, label: str) -> Q.QuantileForest:
-    """Quantile regression forest with its usual defaults: deep trees, at least 5 rows a leaf."""
+    """Quantile regression forest with the usual defaults: deep trees that try every feature at each split."""
     priced = (F.col("split") == "train") & F.col("y").isNotNull()
     return Q.fit_quantile_forest(vec.where(priced), seed=P.SEED, label=label,
                                  **P.QUANTILE_FOREST_PARAMS)

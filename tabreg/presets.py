@@ -115,8 +115,8 @@ CORRELATION_COLUMNS = [
 ]
 
 # Quantile regression forest settings (fully grown trees), as MLlib parameters.
-QUANTILE_FOREST_PARAMS = {"numTrees": 50, "maxDepth": 25, "minInstancesPerNode": 1,
-                          "featureSubsetStrategy": "0.5"}
+QUANTILE_FOREST_PARAMS = {"numTrees": 20, "maxDepth": 20, "minInstancesPerNode": 1,
+                          "featureSubsetStrategy": "all", "maxMemoryInMB": 1024}
 
 # Default pair of stored models compared head to head.
 FIRST_MODEL = "gbt_log"
