@@ -26,7 +26,9 @@ FILTER_BITS = 24
 UNITS = frozenset(b"mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr day days week weeks "
                   b"month months year years hours minutes seconds meters metres kilometers "
                   b"kilometres miles feet inches grams kilograms pounds liters litres dollars "
-                  b"euros cents percent degrees mph kmh usd eur gbp".split())
+                  b"euros cents percent degrees mph kmh usd eur gbp hour minute second meter metre "
+                  b"kilometer kilometre mile foot inch gram kilogram pound liter litre dollar euro "
+                  b"cent degree".split())
 NUMBER = re.compile(rb"[^A-Za-z\x80-\xff]*[0-9][^A-Za-z\x80-\xff]*")
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
 CAPITAL, STOP = 1 << 32, 1 << 33
@@ -125,9 +127,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     passages = (matches.groupBy("doc_id", "item_id", "shift")
                 .agg(F.collect_set("item_at").alias("ats"),
                      F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
-    consistent = F.lit(True)
-    for side in ("values.item_slots", "values.slots"):
-        consistent &= F.size(F.array_distinct(side)) == F.size("values")
+    consistent = F.size(F.array_distinct("values.item_slots")) == F.size("values")
     changed = F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"]))
     return (passages.where(consistent).withColumn("changed", changed)
             .select("doc_id", "item_id", "changed", F.explode("ats").alias("item_at"))

@@ -158,6 +158,13 @@ def test_benchmark_items_with_changed_values(spark, docs):
     assert contamination.decontaminate(docs, bench).count() == docs.count()
 
 
+def test_changed_values_may_coincide(spark):
+    item = "a shop sells {} red pens and {} blue pens within one {} and is open for two more {} after that"
+    bench = spark.createDataFrame([(1, item.format(3, 4, "hour", "hours"))], "item_id long, text string")
+    texts = spark.createDataFrame([(1, item.format(5, 5, "minutes", "minutes"))], "doc_id long, text string")
+    assert [(r.doc_id, r.coverage, r.changed) for r in contamination.contaminated(texts, bench).collect()] == [(1, 1.0, 4)]
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 100, 1025):
         assert sorted(training_order.permuted(np.arange(size), size, 5).tolist()) == list(range(size))
