@@ -3,16 +3,20 @@
 Texts become templates: numbers, units and names turn into typed placeholders. Windows of
 template words are joined by hash, and the values behind the placeholders are then compared:
 within one passage each benchmark value must always stand for the same document value.
+A sentence's first word may be a name or not: unchanged it counts as text, and changed it counts
+as a name if it changed in the same way throughout the passage.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tabreg.functions.shipping import ship_by_value
 from tabreg.llm.words import WordTable, text_slices
@@ -32,6 +36,8 @@ UNITS = frozenset(b"mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr day
 NUMBER = re.compile(rb"[^A-Za-z\x80-\xff]*[0-9][^A-Za-z\x80-\xff]*")
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = 1, 2, 3
 CAPITAL, STOP = 1 << 32, 1 << 33
+#: So many bytes of text and so many windows are worked on together.
+TEXT_AT_ONCE, WINDOWS_AT_ONCE = 1 << 20, 1 << 14
 
 
 def template_word(word: bytes) -> int:
@@ -47,59 +53,100 @@ def template_word(word: bytes) -> int:
 
 
 class TemplateReader:
+    """Hashes of all windows of some texts. A capital marks a name, and its word becomes a placeholder.
+
+    Whether the word that opens a sentence is a name cannot be told from its capital, so each
+    window is hashed with such words as placeholders and as themselves, in every combination.
+    """
+
     def __init__(self, window: int):
         self.window = window
         self.table = WordTable(template_word)
-
-    def read(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """(words, is_slot, hash of each window); a capital inside a sentence marks a name."""
-        words = text.split()
-        codes = self.table.array(words, np.uint64)
-        after_stop = np.append(np.uint64(1), codes[:-1] >> np.uint64(33)) > 0
-        names = (codes & np.uint64(CAPITAL) > 0) & ~after_stop[:len(codes)]
-        template = np.where(names, np.uint64(NAME_SLOT), codes & np.uint64(0xFFFFFFFF))
-        count = max(len(words) - self.window + 1, 0)
-        hashes = np.zeros(count, np.uint64)
-        for j in range(self.window):
-            hashes = (hashes + template[j:j + count]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(29)
-        return words, template <= NAME_SLOT, hashes
+        self.factors = np.random.default_rng(1).integers(0, 1 << 63, window, np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def read(self, texts: list[bytes]) -> None:
+        parts = [text.split() for text in texts]
+        self.words = list(itertools.chain.from_iterable(parts))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.rows = np.repeat(np.arange(len(parts)), sizes)
+        self.starts = np.cumsum(sizes) - sizes
+        codes = self.table.array(self.words, np.uint64)
+        capital = codes & np.uint64(CAPITAL) > 0
+        after_stop = np.append(np.uint64(1), codes[:-1] >> np.uint64(33))[:len(codes)] > 0
+        after_stop[self.starts[sizes > 0]] = True
+        self.opens = capital & after_stop
+        literal = codes & np.uint64(0xFFFFFFFF)
+        self.template = np.where(capital, np.uint64(NAME_SLOT), literal)
+        self.as_itself = literal - self.template
+
+    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(first word, hash, bits of the sentence openers read as themselves) of each window."""
+        for start in range(0, len(self.words) - self.window + 1, WINDOWS_AT_ONCE):
+            at = np.arange(start, min(start + WINDOWS_AT_ONCE, len(self.words) - self.window + 1))
+            at = at[self.rows[at] == self.rows[at + self.window - 1]]
+            hashes, plain = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64)
+            for j, factor in enumerate(self.factors):
+                hashes += self.template[at + j] * factor
+            for j, factor in enumerate(self.factors):
+                both = np.flatnonzero(self.opens[at + j])
+                hashes = np.append(hashes, hashes[both] + self.as_itself[at[both] + j] * factor)
+                plain = np.append(plain, plain[both] | 1 << j)
+                at = np.append(at, at[both])
+            yield at, hashes, plain
+
+    def slots(self, at: int, plain: int) -> list[int]:
+        """Places of a window's placeholders among all words."""
+        return [at + j for j in range(self.window) if self.template[at + j] <= NAME_SLOT and not plain >> j & 1]
+
+
+def small_groups(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    """(first row, texts) of neighbouring texts, about TEXT_AT_ONCE bytes together."""
+    first, size = 0, 0
+    for row, text in enumerate(texts):
+        size += len(text)
+        if size >= TEXT_AT_ONCE or row == len(texts) - 1:
+            yield first, texts[first:row + 1]
+            first, size = row + 1, 0
 
 
 def template_windows(texts: DataFrame, key: str, window: int, known: np.ndarray | None = None) -> DataFrame:
-    """key, at, window, template, slots: each window's hash and the values of its placeholders.
+    """key, at, template, slots, opens: each window's hash, its placeholders' values, and which open a sentence.
 
     With `known`, a bit filter, only windows whose bit is set are given.
     """
     schema = T.StructType([texts.schema[key], T.StructField("at", T.LongType()),
                            T.StructField("template", T.LongType()),
-                           T.StructField("slots", T.ArrayType(T.StringType()))])
+                           T.StructField("slots", T.ArrayType(T.StringType())),
+                           T.StructField("opens", T.ArrayType(T.BooleanType()))])
 
     def cut(batches):
         reader = TemplateReader(window)
         for part, bodies in text_slices(batches):
-            rows, ats, hashes, slots = [], [], [], []
-            for row, body in enumerate(bodies):
-                words, is_slot, found = reader.read(body)
-                if known is None:
-                    hits = np.arange(len(found))
-                else:
-                    bits = found >> np.uint64(64 - FILTER_BITS)
-                    hits = np.flatnonzero(known[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
-                for at in hits.tolist():
-                    rows.append(row)
-                    ats.append(at)
-                    slots.append([words[at + j].strip(b".,;:!?\"'()").decode("utf-8", "replace")
-                                  for j in np.flatnonzero(is_slot[at:at + window])])
-                hashes.append(found[hits])
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(rows, pa.int64())), pa.array(ats, pa.int64()),
-                 pa.array(np.concatenate(hashes).view(np.int64)),
-                 pa.array(slots, pa.list_(pa.string()))], [key, "at", "template", "slots"])
+            for first, group in small_groups(bodies):
+                reader.read(group)
+                for at, hashes, plain in reader.windows():
+                    if known is not None:
+                        bits = hashes >> np.uint64(64 - FILTER_BITS)
+                        hits = np.flatnonzero(known[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
+                        at, hashes, plain = at[hits], hashes[hits], plain[hits]
+                    if not len(at):
+                        continue
+                    rows = reader.rows[at]
+                    slots = [reader.slots(*found) for found in zip(at.tolist(), plain.tolist())]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(first + rows)), pa.array(at - reader.starts[rows]),
+                         pa.array(hashes.view(np.int64)),
+                         pa.array([[slot_value(reader.words[i]) for i in found] for found in slots], pa.list_(pa.string())),
+                         pa.array([reader.opens[found].tolist() if found else [] for found in slots], pa.list_(pa.bool_()))],
+                        [key, "at", "template", "slots", "opens"])
 
     return texts.select(key, "text").mapInArrow(cut, schema)
 
 
+def slot_value(word: bytes) -> str:
+    return word.strip(b".,;:!?\"'()").decode("utf-8", "replace")
+
+
 def window_filter(windows: DataFrame) -> np.ndarray:
     """A bit for each benchmark window's hash: at most 2**FILTER_BITS numbers come here."""
     bit = F.shiftrightunsigned("template", 64 - FILTER_BITS).alias("bit")
@@ -109,6 +156,21 @@ def window_filter(windows: DataFrame) -> np.ndarray:
     return np.packbits(flags, bitorder="little")
 
 
+def slot_pair(slot: Column) -> Column:
+    """item, doc, opens: a placeholder's two values; in a sentence's first word, case is no change."""
+    opens = slot["item_opens"] | slot["opens"]
+    same = opens & (F.lower(slot["item_slots"]) == F.lower(slot["slots"]))
+    return F.struct(slot["item_slots"].alias("item"),
+                    F.when(same, slot["item_slots"]).otherwise(slot["slots"]).alias("doc"), opens.alias("opens"))
+
+
+def ambiguous(values: Column) -> Column:
+    """Benchmark values that stand for more than one document value."""
+    pairs = F.array_distinct(F.transform(values, lambda v: F.struct(v["item"].alias("item"), v["doc"].alias("doc"))))
+    ordered = F.array_sort(F.transform(pairs, lambda v: v["item"]))
+    return F.filter(ordered, lambda v, i: (i > 0) & (v == F.get(ordered, i - 1)))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
                  window: int = WINDOW) -> DataFrame:
     """doc_id, item_id, coverage, changed: the documents that hold a benchmark item.
@@ -121,16 +183,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     items = template_windows(benchmark, "item_id", window).withColumnRenamed("at", "item_at")
     totals = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
     found = template_windows(docs, "doc_id", window, window_filter(items))
-    matches = (found.join(items.withColumnRenamed("slots", "item_slots"), "template")
+    matches = (found.join(items.withColumnsRenamed({"slots": "item_slots", "opens": "item_opens"}), "template")
                .withColumn("shift", F.col("at") - F.col("item_at")))
-    values = F.arrays_zip("item_slots", "slots")
+    values = F.transform(F.arrays_zip("item_slots", "slots", "item_opens", "opens"), slot_pair)
     passages = (matches.groupBy("doc_id", "item_id", "shift")
-                .agg(F.collect_set("item_at").alias("ats"),
-                     F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
-    consistent = F.size(F.array_distinct("values.item_slots")) == F.size("values")
-    changed = F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"]))
-    return (passages.where(consistent).withColumn("changed", changed)
-            .select("doc_id", "item_id", "changed", F.explode("ats").alias("item_at"))
+                .agg(F.collect_set(F.struct("item_at", values.alias("values"))).alias("held"))
+                .withColumn("values", F.array_distinct(F.flatten("held.values")))
+                .where(F.size(ambiguous(F.filter("values", lambda v: ~v["opens"]))) == 0)
+                .withColumn("unclear", ambiguous(F.col("values")))
+                .withColumn("held", F.filter("held", lambda w: F.forall(w["values"], lambda v: (
+                    ~v["opens"] | (v["item"] == v["doc"]) | ~F.array_contains("unclear", v["item"]))))))
+    changed = F.size(F.array_distinct(F.transform(
+        F.filter(F.flatten("held.values"), lambda v: v["item"] != v["doc"]), lambda v: F.struct(v["item"], v["doc"]))))
+    return (passages.withColumn("changed", changed)
+            .select("doc_id", "item_id", "changed", F.explode("held.item_at").alias("item_at"))
             .groupBy("doc_id", "item_id")
             .agg(F.countDistinct("item_at").alias("held"), F.min("changed").alias("changed"))
             .join(totals, "item_id").withColumn("coverage", F.col("held") / F.col("windows"))

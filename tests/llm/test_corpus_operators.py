@@ -165,6 +165,17 @@ def test_changed_values_may_coincide(spark):
     assert [(r.doc_id, r.coverage, r.changed) for r in contamination.contaminated(texts, bench).collect()] == [(1, 1.0, 4)]
 
 
+def test_names_that_open_sentences_may_change(spark):
+    item = "{} has 3 red apples in a basket. {} gives her 4 more apples after lunch today."
+    lines = "The old clock stands in the hall. The new clock stands by the door of the house. The cat sleeps on the mat all day"
+    bench = spark.createDataFrame([(1, item.format("Alice", "Bob")), (2, lines)], "item_id long, text string")
+    rows = [(1, item.format("Carol", "Dan")), (2, "So " + item.format("Carol", "Dan")), (3, item.format("Alice", "Bob").replace(". B", ", B")),
+            (4, lines.replace("The old", "An old")), (5, lines.replace(". The", ", the")), (6, "Alice has no apples. Bob gives her none. They go home after lunch today.")]
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, 2), (2, 1, 2), (3, 1, 0), (4, 2, 0), (5, 2, 0)}
+    assert {r.doc_id for r in found if r.coverage < 1} == {4}
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 100, 1025):
         assert sorted(training_order.permuted(np.arange(size), size, 5).tolist()) == list(range(size))
