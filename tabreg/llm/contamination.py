@@ -5,6 +5,9 @@ template words are joined by hash, and the values behind the placeholders are th
 within one passage each benchmark value must always stand for the same document value.
 A sentence's first word may be a name or not: unchanged it counts as text, and changed it counts
 as a name if it changed in the same way throughout the passage.
+
+Items shorter than a window are too short to tell a template from chance. They are searched as
+a whole, word for word, so that copies of them are found too.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tabreg.functions.shipping import ship_by_value
@@ -52,6 +56,12 @@ def template_word(word: bytes) -> int:
     return max(zlib.crc32(text.lower().encode()), 4) | flags | (CAPITAL if text[:1].isupper() else 0)
 
 
+def literal_word(word: bytes) -> int:
+    """Hash of the lower-case word without punctuation; a word of punctuation only stays as it is."""
+    bare = word.strip(b".,;:!?%$&*#|\"'()[]") or word
+    return xxhash.xxh64_intdigest(bare.decode("utf-8", "replace").lower())
+
+
 class TemplateReader:
     """Hashes of all windows of some texts. A capital marks a name, and its word becomes a placeholder.
 
@@ -62,12 +72,13 @@ class TemplateReader:
     def __init__(self, window: int):
         self.window = window
         self.table = WordTable(template_word)
+        self.literals = WordTable(literal_word)
         self.factors = np.random.default_rng(1).integers(0, 1 << 63, window, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def read(self, texts: list[bytes]) -> None:
         parts = [text.split() for text in texts]
         self.words = list(itertools.chain.from_iterable(parts))
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        self.sizes = sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         self.rows = np.repeat(np.arange(len(parts)), sizes)
         self.starts = np.cumsum(sizes) - sizes
         codes = self.table.array(self.words, np.uint64)
@@ -94,9 +105,25 @@ class TemplateReader:
                 at = np.append(at, at[both])
             yield at, hashes, plain
 
+    def literal_windows(self, lengths: list[int] | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Like `windows`, without placeholders: all of these lengths, or else each text shorter than a window."""
+        if lengths is None:
+            lengths = np.unique(self.sizes[(self.sizes > 0) & (self.sizes < self.window)]).tolist()
+            firsts = {length: self.starts[self.sizes == length] for length in lengths}
+        else:
+            at = np.arange(len(self.words))
+            firsts = {length: at[:len(at) - length + 1] for length in lengths if length <= len(at)}
+            firsts = {length: at[self.rows[at] == self.rows[at + length - 1]] for length, at in firsts.items()}
+        codes = self.literals.array(self.words, np.uint64) if firsts else None
+        for length, at in firsts.items():
+            hashes = np.full(len(at), length, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+            for j in range(length):
+                hashes += codes[at + j] * self.factors[j]
+            yield at, hashes, np.full(len(at), -1)
+
     def slots(self, at: int, plain: int) -> list[int]:
         """Places of a window's placeholders among all words."""
-        return [at + j for j in range(self.window) if self.template[at + j] <= NAME_SLOT and not plain >> j & 1]
+        return [at + j for j in range(self.window) if not plain >> j & 1 and self.template[at + j] <= NAME_SLOT]
 
 
 def small_groups(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
@@ -109,10 +136,12 @@ def small_groups(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
             first, size = row + 1, 0
 
 
-def template_windows(texts: DataFrame, key: str, window: int, known: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, key: str, window: int, known: np.ndarray | None = None,
+                     lengths: list[int] | None = None) -> DataFrame:
     """key, at, template, slots, opens: each window's hash, its placeholders' values, and which open a sentence.
 
-    With `known`, a bit filter, only windows whose bit is set are given.
+    A text shorter than a window is one window without placeholders. With `known`, a bit filter,
+    only windows whose bit is set are given, and literal windows of the given lengths among them.
     """
     schema = T.StructType([texts.schema[key], T.StructField("at", T.LongType()),
                            T.StructField("template", T.LongType()),
@@ -124,7 +153,7 @@ def template_windows(texts: DataFrame, key: str, window: int, known: np.ndarray
         for part, bodies in text_slices(batches):
             for first, group in small_groups(bodies):
                 reader.read(group)
-                for at, hashes, plain in reader.windows():
+                for at, hashes, plain in itertools.chain(reader.windows(), reader.literal_windows(lengths)):
                     if known is not None:
                         bits = hashes >> np.uint64(64 - FILTER_BITS)
                         hits = np.flatnonzero(known[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1)
@@ -171,18 +200,28 @@ def ambiguous(values: Column) -> Column:
     return F.filter(ordered, lambda v, i: (i > 0) & (v == F.get(ordered, i - 1)))
 
 
+def short_lengths(texts: DataFrame, window: int) -> list[int]:
+    """Numbers of words, fewer than a window's, that texts have."""
+    def count(batches):
+        for _, bodies in text_slices(batches):
+            found = {len(body.split()) for body in bodies}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found & set(range(1, window))), pa.int64())], ["length"])
+
+    return [row["length"] for row in texts.select("text").mapInArrow(count, "length long").distinct().collect()]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
                  window: int = WINDOW) -> DataFrame:
     """doc_id, item_id, coverage, changed: the documents that hold a benchmark item.
 
     coverage is the share of the item's windows found with consistent values; changed counts
-    placeholders whose value differs from the benchmark's. Items shorter than a window are too
-    short to tell from chance and match nothing, as do null and empty texts. Rows that share an
-    id, or have none, are searched as one document.
+    placeholders whose value differs from the benchmark's. Items shorter than a window are found
+    where a document holds all their words in order; null and empty ones match nothing. Rows that
+    share an id, or have none, are searched as one document.
     """
     items = template_windows(benchmark, "item_id", window).withColumnRenamed("at", "item_at")
     totals = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
-    found = template_windows(docs, "doc_id", window, window_filter(items))
+    found = template_windows(docs, "doc_id", window, window_filter(items), short_lengths(benchmark, window))
     matches = (found.join(items.withColumnsRenamed({"slots": "item_slots", "opens": "item_opens"}), "template")
                .withColumn("shift", F.col("at") - F.col("item_at")))
     values = F.transform(F.arrays_zip("item_slots", "slots", "item_opens", "opens"), slot_pair)

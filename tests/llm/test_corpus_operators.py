@@ -176,6 +176,14 @@ def test_names_that_open_sentences_may_change(spark):
     assert {r.doc_id for r in found if r.coverage < 1} == {4}
 
 
+def test_copies_of_short_items_are_found(spark):
+    items = ["What is the capital of France?", "Yes", "Which of these 3 rivers is the longest?", "Who wrote the first book about the sea journey?", "What is 3 + 4?"]
+    bench = spark.createDataFrame([*enumerate(items), (8, ""), (9, None)], "item_id long, text string")
+    texts = [*(f"Question: {item} Answer below" for item in items), *items, "What is the capital of Spain? What is 3 + 5? Of France", "What is", ""]
+    found = contamination.contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, r.coverage, r.changed) for r in found} == {(i, i % 5, 1.0, 0) for i in range(10)}
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 100, 1025):
         assert sorted(training_order.permuted(np.arange(size), size, 5).tolist()) == list(range(size))
