@@ -225,6 +225,37 @@ def test_backoff_model_is_normalised_and_matches_brute_force(spark, docs, tmp_pa
     assert katz.score(docs, model).count() == len(ODD) + 1
 
 
+def test_longer_histories_count_and_are_normalised(spark, tmp_path):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices("abcdefgh", range(8, 0, -1), k=draw.randint(0, 12))) for _ in range(60)] + ["x m y", "z m w"] * 9
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = katz.train(frame, str(tmp_path / "model"), 3)
+    words = [*sorted({w for t in texts for w in t.split()}), "unknown"]
+    seen = {(r.order, r.history, r.word): r.log_p for r in model.pairs.collect()}
+    backoff = {(r.order, r.history): r.backoff for r in model.histories.collect()}
+    mass = {r.word: math.log10(r.mass / model.mass) for r in model.words.collect()}
+    runs = [f"{h} {w}" for h in ("x m", "a b", "h unknown", "unknown a") for w in [*words, ""]] + ["a"]
+    grams = katz.word_grams(spark.createDataFrame(list(enumerate(runs)), "doc_id long, text string"), 3).collect()
+
+    def log_p(histories, word):
+        if not histories:
+            return mass.get(word, model.unknown)
+        key = (len(histories) + 1, histories[-1])
+        return seen.get((*key, word), backoff.get(key, 0.0) + log_p(histories[:-1], word))
+
+    follow = {}
+    for r in grams:
+        follow.setdefault((r.history_2, r.history_3), {})[r.word] = log_p((r.history_2, r.history_3), r.word)
+    whole = [sum(10 ** p for p in after.values()) for after in follow.values() if len(after) == len(words) + 1]
+    assert len(whole) == 4 and whole == pytest.approx([1] * len(whole), abs=1e-9)
+    expected = Counter()
+    for r in grams:
+        expected[r.doc_id] += r.n * log_p((r.history_2, r.history_3), r.word)
+    scored = katz.score(spark.createDataFrame([*enumerate(runs), (900, "x m y"), (901, "x m w")], "doc_id long, text string"), model)
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert all(score[i] == pytest.approx(expected[i]) for i in range(len(runs))) and score[900] > score[901] + 0.5
+
+
 def conditional(spark, model, pairs):
     """log10 P(word | history), looked up from the model's tables one pair at a time."""
     import xxhash
