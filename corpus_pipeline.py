@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, tables) and works on all that the stage before it
 kept. Between stages the documents are written as Parquet to the cluster's shared folder and
-read again, so a lost executor never costs more than the current stage.
+read again, so a lost executor never costs more than the current stage. The packed sequences are
+stored in buckets of equal length.
 """
 
 from __future__ import annotations
@@ -60,7 +61,10 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all stages to the `documents` table of a folder; returns the packed sequences."""
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    for number, (_, stage) in enumerate(STAGES):
+    *selecting, (_, packing_stage) = STAGES
+    for number, (_, stage) in enumerate(selecting):
         stage(spark, docs, tables).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    sequences = packing_stage(spark, docs, tables)
+    packing.write_buckets(sequences, f"{folder}/buckets")
+    return packing.read_buckets(spark, f"{folder}/buckets", sequences.schema)

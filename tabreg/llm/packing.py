@@ -73,6 +73,11 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All stored sequences; a filter on `length` reads that bucket alone."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's pieces and where they lie, with a checksum of their ids."""
     packed = pack_documents(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer_json())

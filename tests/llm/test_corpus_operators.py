@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tabreg.llm import (contamination, katz, lengths, packing, quality, sharding, simhash, sketches,
                         toxicity, training_order)
 from tabreg.llm.tokenizer import WordEncoder, tokenizer_json
@@ -60,6 +61,21 @@ def test_packing_round_trip(docs, empty):
     assert packing.pack_documents(empty, tokenizer_json()).count() == 0
 
 
+def test_pipeline_stores_sequences_in_buckets_of_one_length(spark, docs, empty, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    for name, texts in (("some", docs), ("none", empty)):
+        monkeypatch.setattr(corpus_pipeline, "checkpoint_root", lambda _, name=name: str(tmp_path / name))
+        texts.write.parquet(str(tmp_path / f"{name}-tables/documents.parquet"))
+        rows = corpus_pipeline.run(spark, str(tmp_path / f"{name}-tables"))
+        packed = packing.pack_documents(texts, tokenizer_json())
+        assert rows.dtypes == packed.dtypes and rows.count() == packed.count()
+        buckets = list((tmp_path / name).glob("corpus-*/*/length=*"))
+        assert len(buckets) == packed.select("length").distinct().count()
+        for bucket in buckets:
+            sizes = {len(r.ids) // 4 for r in spark.read.parquet(str(bucket)).collect()}
+            assert sizes == {int(bucket.name.partition("=")[2])}
+
+
 def test_length_suffix_sums(docs, empty):
     encoder = WordEncoder(tokenizer_json())
     sizes = [len(encoder.encode((r.text or "").encode())) // 4 for r in docs.collect()]
