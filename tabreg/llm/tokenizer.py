@@ -45,10 +45,12 @@ class WordEncoder:
         self.words = WordTable(self.encode_word)
 
     def encode_piece(self, piece: bytes) -> bytes:
-        mapped = piece.decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.model.tokenize(mapped)], "<u4").tobytes()
+        mapped = piece.decode() if piece.isalpha() else piece.decode("latin-1").translate(self.letters)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(mapped)])
 
     def encode_word(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters only
+            return self.pieces[word.lower()]
         core = word.rstrip(MARKS)
         text = core.decode("utf-8")
         if text.isalpha() and (text.isascii() or unicodedata.is_normalized("NFC", text)):

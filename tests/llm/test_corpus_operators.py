@@ -143,6 +143,14 @@ def test_toxicity_learns_and_locates(spark, docs, empty):
     assert toxicity.with_toxicity(empty, untaught).count() == 0
 
 
+def test_long_harmless_texts_score_like_short_ones(spark):
+    texts, labels = labelled(spark, "you grumblefink", "you friend", "toxic")
+    scorer = toxicity.ToxicityScorer(toxicity.fit_toxicity(texts, labels, F.lit(True)))
+    sentence = b"the old clock stands still. "
+    assert scorer.score(sentence * 100_000) == pytest.approx(scorer.score(sentence)) and scorer.score(sentence) < 0.1
+    assert scorer.score(sentence * 100_000 + b"you grumblefink.") > 0.9
+
+
 def test_quality_learns(spark, docs):
     texts, labels = labelled(spark, "fine prose here", "$$$ @@ $$$", "quality")
     weights = quality.fit_quality(texts, labels, F.col("doc_id") < 400)
@@ -217,6 +225,18 @@ def test_training_order_holds_every_token_once(spark, docs, tmp_path):
     assert sorted(r.slot for r in rest.collect()) == list(range(15, len(rows)))
 
 
+def test_training_order_of_odd_tables(spark, empty, tmp_path):
+    layout = training_order.Layout(length=8, shard_rows=4)
+    training_order.write_training_order(empty, tokenizer_json(), str(tmp_path / "none"), layout)
+    assert training_order.read_from(spark, str(tmp_path / "none"), 0, layout).count() == 0
+    named = spark.createDataFrame([("first", "a b " * 40), ("second", None)], "doc_id string, text string").coalesce(1)
+    training_order.write_training_order(named, tokenizer_json(), str(tmp_path / "text"), layout)
+    rows = training_order.read_from(spark, str(tmp_path / "text"), 0, layout, named.schema["doc_id"].dataType).collect()
+    assert len(rows) == 11 and sorted({d for r in rows for d in r.documents}) == ["first", "second"]
+    with pytest.raises(ValueError):
+        training_order.token_sequences(named, tokenizer_json(), training_order.Layout(end_id=70_000))
+
+
 def test_backoff_model_is_normalised_and_matches_brute_force(spark, docs, tmp_path):
     draw = random.Random(5)
     vocabulary = [f"t{i}" for i in range(40)]
