@@ -15,7 +15,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer
 
 from tabreg.functions.shipping import ship_by_value
 from tabreg.llm.tokenizer import WordEncoder, tokenizer_json
@@ -23,7 +25,7 @@ from tabreg.llm.words import text_slices
 from tabreg.session import checkpoint_root
 
 ROUNDS = 4
-SEQUENCES = "part int, place long, tokens int, documents array<long>, ids binary"
+LARGEST_ID = 0xFFFF
 
 
 @dataclass(frozen=True)
@@ -52,13 +54,24 @@ def permuted(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def sequence_schema(key: T.DataType) -> T.StructType:
+    """Columns of the cut sequences; `documents` holds ids of the documents' own type."""
+    return (T.StructType().add("part", "integer").add("place", "long").add("tokens", "integer")
+            .add("documents", T.ArrayType(key)).add("ids", "binary"))
+
+
 def token_sequences(docs: DataFrame, tokenizer: str, layout: Layout) -> DataFrame:
     """Each partition's documents, end to end, cut into sequences of 16-bit token ids.
 
     The last sequence of a partition is padded with the end id; `tokens` tells how many are
     real. Null and empty texts add their end id. `documents` lists the ids found in a sequence.
+    A text of any length is encoded whole; a tokenizer with ids above 16 bits is refused.
     """
+    if max(Tokenizer.from_str(tokenizer).get_vocab_size() - 1, layout.end_id) > LARGEST_ID:
+        raise ValueError("sequences store 16-bit token ids; this tokenizer has larger ones")
     width, end = 2 * layout.length, layout.end_id.to_bytes(2, "little")
+    schema = sequence_schema(docs.schema["doc_id"].dataType)
+    arrow = to_arrow_schema(schema)
 
     def cut(batches):
         encoder, part_id, place = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
@@ -68,40 +81,40 @@ def token_sequences(docs: DataFrame, tokenizer: str, layout: Layout) -> DataFram
             nonlocal place
             numbers = range(place, place + len(rows))
             place += len(rows)
-            sizes, members, ids = zip(*rows)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([part_id] * len(rows), pa.int32()), pa.array(numbers, pa.int64()),
-                 pa.array(sizes, pa.int32()), pa.array(members, pa.list_(pa.int64())),
-                 pa.array(ids, pa.binary())], ["part", "place", "tokens", "documents", "ids"])
+            columns = [[part_id] * len(rows), numbers, *zip(*rows)]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
         for part, texts in text_slices(batches):
             rows = []
             for doc_id, text in zip(part.column(0).to_pylist(), texts):
-                ids = np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes()
-                rest += ids + end
+                stream = rest + np.frombuffer(encoder.encode(text), "<u4").astype("<u2").tobytes() + end
                 owners.append(doc_id)
-                while len(rest) >= width:
-                    rows.append((layout.length, owners, rest[:width]))
-                    rest = rest[width:]
-                    owners = [doc_id] if rest else []
+                cuts = range(width, len(stream) + 1, width)
+                for stop in cuts:
+                    rows.append((layout.length, owners, stream[stop - width:stop]))
+                    owners = [doc_id]
+                rest = stream[len(cuts) * width:]
+                if not rest:
+                    owners = []
             if rows:
                 yield batch(rows)
         if rest:
             padded = rest + end * (layout.length - len(rest) // 2)
             yield batch([(len(rest) // 2, owners, padded)])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, SEQUENCES)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def write_training_order(docs: DataFrame, tokenizer: str, path: str, layout: Layout = Layout()) -> None:
     """Write every sequence to its slot under `path`: folders shard=0, 1, ... of `shard_rows` rows.
 
     Sequences are stored before they are counted, so that a task redone later cannot number
-    them otherwise.
+    them otherwise. An empty table gives no shard.
     """
     spark = docs.sparkSession
-    token_sequences(docs, tokenizer, layout).write.option("compression", "zstd").parquet(f"{path}/sequences")
-    stored = spark.read.parquet(f"{path}/sequences")
+    sequences = token_sequences(docs, tokenizer, layout)
+    sequences.write.option("compression", "zstd").parquet(f"{path}/sequences")
+    stored = spark.read.schema(sequences.schema).parquet(f"{path}/sequences")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (stored.groupBy("part").agg(F.count("*").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
@@ -120,17 +133,20 @@ def write_training_order(docs: DataFrame, tokenizer: str, path: str, layout: Lay
      .write.partitionBy("shard").option("compression", "zstd").parquet(f"{path}/shards"))
 
 
-def read_from(spark: SparkSession, path: str, slot: int = 0, layout: Layout = Layout()) -> DataFrame:
-    """The sequences from `slot` on; earlier shards are not opened."""
-    shards = spark.read.parquet(f"{path}/shards")
+def read_from(spark: SparkSession, path: str, slot: int = 0, layout: Layout = Layout(),
+              key: T.DataType = T.LongType()) -> DataFrame:
+    """The sequences from `slot` on; earlier shards are not opened. `key` is the type of the ids."""
+    schema = T.StructType([*T.StructType().add("slot", "long"), *sequence_schema(key)[2:]]).add("shard", "integer")
+    shards = spark.read.schema(schema).parquet(f"{path}/shards")
     return shards.where((F.col("shard") >= slot // layout.shard_rows) & (F.col("slot") >= slot))
 
 
 def ordered_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Writes all documents in training order and reports what each slot holds."""
     path = f"{checkpoint_root(spark)}/training-order-{uuid.uuid4().hex}"
-    write_training_order(spark.read.parquet(f"{tables}/documents.parquet"), tokenizer_json(), path)
-    return read_from(spark, path).select(
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    write_training_order(docs, tokenizer_json(), path)
+    return read_from(spark, path, key=docs.schema["doc_id"].dataType).select(
         "slot", "shard", F.pmod("slot", F.lit(Layout().shard_rows)).alias("row"), "tokens", "documents",
         F.crc32("ids").alias("ids_crc32"))
 
