@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: labels on documents, scores on sentences.
 
 A document is a bag of sentences and is toxic if at least one of them is. A sentence's
-probability is a logistic function of its words; a document's is their noisy-or,
-1 - product(1 - p). Training needs document labels only, and the sentence scores then tell
+probability is a logistic function of its words; a document's is their noisy-or. The base
+probability, that of a sentence without telling words, enters it once a document, so a long
+harmless text scores like a short one. Training needs document labels only, and the sentence scores then tell
 where the offence lies. Word weights are kept at 0 or above: a word can speak for toxicity,
 and harmless words around an insult do not excuse it.
 """
@@ -33,7 +34,7 @@ class BagSettings:
     steps: int = 400
     rate: float = 0.05
     l1: float = 2e-5
-    start: float = -7.0
+    base: float = -10.0
     lift: float = 4.0
     dropout: float = 0.5
 
@@ -55,39 +56,46 @@ def sentence_words(text: bytes) -> list[bytes]:
     return [b".", *text.translate(STOPS).replace(b".", b" . ").split()]
 
 
+def telling_slots(examples: list[tuple[bytes, int]], table: WordTable, settings: BagSettings) -> np.ndarray:
+    """True for each slot whose words can speak for toxicity.
+
+    Slots found in fewer than two toxic texts, or no more than `lift` times as often there as in
+    the others, could only get a weight of 0. Texts are counted one by one, so memory stays at
+    two counters per slot.
+    """
+    size = 1 << settings.bits
+    found = {0: np.zeros(size), 1: np.zeros(size)}
+    texts = {0: 0, 1: 0}
+    for text, label in examples:
+        slots = np.unique(table.slots(text))
+        found[int(label > 0)][slots[slots < size]] += 1
+        texts[int(label > 0)] += 1
+    keep = (found[1] >= 2) & (found[1] * max(texts[0], 1) > settings.lift * found[0] * max(texts[1], 1))
+    keep[0] = False
+    return keep
+
+
 def train_bags(words: np.ndarray, sentences: np.ndarray, bags: np.ndarray, labels: np.ndarray,
                settings: BagSettings) -> np.ndarray:
-    """Word weights (slot 0: the bias) that maximise the bags' likelihood, by RMSprop.
+    """Word weights (slot 0: the base) that maximise the bags' likelihood, by RMSprop.
 
-    words: slot of each word; sentences: sentence of each word; bags: bag of each sentence;
-    labels: 1 for toxic bags. Slots found in fewer than two toxic bags, or no more than `lift`
-    times as often there as in the others, could only get a weight of 0 and are left out.
-    Each step hears a random half of the words, so that words which always come together all
-    get weight. Sentences without a kept word are alike and only counted.
+    words: slot of each word; sentences: sentence of each word, numbered without gaps; bags: bag
+    of each sentence; labels: 1 for toxic bags. Each step hears a random half of the words, so
+    that words which always come together all get weight. The base is fixed, so that words have
+    to tell toxic bags apart; it counts once a bag, however many sentences it has.
     """
     size, toxic = 1 << settings.bits, labels > 0
-    seen = np.unique(bags[sentences].astype(np.int64) * size + words)
-    in_toxic = toxic[seen // size]
-    bad = np.bincount(seen[in_toxic] % size, minlength=size)
-    good = np.bincount(seen[~in_toxic] % size, minlength=size)
-    keep = (bad >= 2) & (bad * max((~toxic).sum(), 1) > settings.lift * good * max(toxic.sum(), 1))
-    keep[0] = False
-    told, sentences = np.unique(sentences[keep[words]], return_inverse=True)
-    words = words[keep[words]]
-    wordless = np.bincount(bags, minlength=len(labels)) - np.bincount(bags[told], minlength=len(labels))
     weights, squares = np.zeros(size), np.zeros(size)
-    weights[0] = settings.start
+    weights[0] = settings.base
+    base = np.logaddexp(0, settings.base)
     random = np.random.default_rng(0)
     for _ in range(settings.steps):
         heard = random.random(len(words)) >= settings.dropout
-        clean = -np.logaddexp(0, np.bincount(sentences[heard], weights[words[heard]], len(told))
-                              + weights[0])
-        plain = -np.logaddexp(0, weights[0])
-        rest = np.minimum(np.bincount(bags[told], clean, len(labels)) + wordless * plain, -1e-9)
+        logits = np.bincount(sentences[heard], weights[words[heard]], len(bags)) + weights[0]
+        rest = np.minimum(np.bincount(bags, base - np.logaddexp(0, logits), len(labels)) - base, -1e-9)
         pull = np.where(toxic, np.exp(rest) / np.expm1(rest), 1.0) / len(labels)
-        slope = -np.expm1(clean) * pull[bags[told]]
+        slope = np.exp(-np.logaddexp(0, -logits)) * pull[bags]
         gradient = np.bincount(words[heard], slope[sentences[heard]], size)
-        gradient[0] = slope.sum() - np.expm1(plain) * (pull @ wordless)
         gradient[1:] += settings.l1 * (weights[1:] > 0)
         squares = 0.9 * squares + 0.1 * gradient * gradient
         weights -= settings.rate * gradient / np.sqrt(squares + 1e-12)
@@ -95,21 +103,34 @@ def train_bags(words: np.ndarray, sentences: np.ndarray, bags: np.ndarray, label
     return weights.astype(np.float32)
 
 
+class SlotTable(WordTable):
+    """The slots of each word of a text; sentence ends are marked by `END`."""
+    END = 0xFFFFFFFF
+
+    def __init__(self, bits: int):
+        super().__init__(lambda word: np.array(word_slots(word, bits), "<u4").tobytes())
+        self[b"."] = np.full(2, self.END, "<u4").tobytes()
+
+    def slots(self, text: bytes) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, sentence_words(text))), "<u4")
+
+
 def train_on_texts(examples: list[tuple[bytes, int]], settings: BagSettings) -> np.ndarray:
-    table = WordTable(lambda word: np.array(word_slots(word, settings.bits), "<u4").tobytes())
-    table[b"."] = np.full(2, 0xFFFFFFFF, "<u4").tobytes()
-    words, sentences, bags, before = [], [], [], 0
+    """Weights from (text, label) pairs, read twice: to choose the telling words, then to keep them."""
+    table = SlotTable(settings.bits)
+    keep = telling_slots(examples, table, settings)
+    words, sentences, bags, before = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], 0
     for bag, (text, _) in enumerate(examples):
-        slots = np.frombuffer(b"".join(map(table.__getitem__, sentence_words(text))), "<u4")
-        stops = slots == 0xFFFFFFFF
-        sentence = np.cumsum(stops)[~stops] // 2 - 1
-        used, number = np.unique(sentence, return_inverse=True)
-        words.append(slots[~stops])
-        sentences.append(number + before)
-        bags.append(np.full(max(len(used), 1), bag))
-        before += max(len(used), 1)
-    return train_bags(np.concatenate(words).astype(np.int64), np.concatenate(sentences),
-                      np.concatenate(bags), np.array([label for _, label in examples]), settings)
+        slots = table.slots(text)
+        told = np.flatnonzero((slots != table.END) & keep[np.where(slots == table.END, 0, slots)])
+        if len(told):
+            used, number = np.unique(np.cumsum(slots == table.END)[told], return_inverse=True)
+            words.append(slots[told].astype(np.int64))
+            sentences.append(number + before)
+            bags += [bag] * len(used)
+            before += len(used)
+    return train_bags(np.concatenate(words), np.concatenate(sentences), np.array(bags, np.int64),
+                      np.array([label for _, label in examples]), settings)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column,
@@ -117,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column,
                  settings: BagSettings = BagSettings()) -> np.ndarray:
     """Weights fitted to `labels.toxic` on at most `max_documents` texts.
 
-    Without any labelled text only the low starting bias remains and no word counts.
+    Without any labelled text only the low base remains and no word counts.
     """
     def train(batches):
         found = []
@@ -131,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column,
                             train, "weights binary")
     if row is None:
         untaught = np.zeros(1 << settings.bits, np.float32)
-        untaught[0] = settings.start
+        untaught[0] = settings.base
         return untaught
     return np.frombuffer(row["weights"], np.float32)
 
@@ -159,13 +180,16 @@ class ToxicityScorer:
         return np.add.reduceat(np.where(stops, 0, weights), starts) + self.bias
 
     def score(self, text: bytes) -> float:
-        return float(-np.expm1(-np.logaddexp(0, self.sentence_logits(text)).sum()))
+        """Noisy-or of the sentences; the base probability counts once, whatever their number."""
+        base = np.logaddexp(0, self.bias)
+        return float(-np.expm1((base - np.logaddexp(0, self.sentence_logits(text))).sum() - base))
 
 
 def with_toxicity(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
     """All rows and columns of `docs` with the probability that the whole text is toxic.
 
-    Null and empty texts score as one sentence without words. `name` replaces a column of the
+    Null and empty texts score as one sentence without words, and so do texts of any length
+    without telling words. Texts are read whole, a few at a time. `name` replaces a column of the
     same name.
     """
     docs = docs.drop(name)
