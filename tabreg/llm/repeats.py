@@ -200,8 +200,9 @@ def narrow(codes: np.ndarray) -> bytes:
 
 
 def widen(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) * 8 // CODE_BITS, 8), np.uint8)
-    wide[:, :CODE_BITS // 8] = np.frombuffer(data, np.uint8).reshape(len(wide), -1)
+    width = CODE_BITS // 8
+    wide = np.zeros((len(data) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
     return wide.view("<u8").ravel()
 
 

@@ -44,6 +44,8 @@ def test_suffix_array_and_common_prefixes():
 
 @pytest.mark.parametrize("block,rows_at_once", [(1 << 21, 1 << 16), (400, 7)])
 def test_equals_brute_force(spark, tmp_path, monkeypatch, block, rows_at_once):
+    monkeypatch.setattr(repeats, "SLICE", 300)
+    monkeypatch.setattr(repeats, "CODES_AT_ONCE", block >> 8)
     monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
     monkeypatch.setattr(repeats, "ROWS_AT_ONCE", rows_at_once)
     draw = random.Random(block)
