@@ -14,6 +14,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -24,7 +25,7 @@ from tabreg.session import checkpoint_root
 
 #: Lower-cases A-Z and turns every mark that ends a piece into a full stop.
 PIECES = bytes(46 if c in b".,;:!?\n\r\x0b\x0c" else c + 32 if 65 <= c <= 90 else c for c in range(256))
-BLOCK_WORDS = 1 << 18
+BLOCK_WORDS = 1 << 21
 COUNT_AT_ONCE = 1 << 21
 ENTRIES_A_RANGE = 1 << 22
 BLOCKS = "lang string, block long, words array<string>, counts array<long>, tokens binary"
@@ -45,7 +46,7 @@ def word_blocks(docs: DataFrame, path: str) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array([lang], pa.string()), pa.array([(TaskContext.get().partitionId() << 32) + made]),
                  pa.array([[w.decode() for w in table][1:]], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64())),
-                 pa.array([ids.tobytes()], pa.binary())], ["lang", "block", "words", "counts", "tokens"])
+                 pa.array([zstandard.compress(ids.tobytes(), 1)], pa.binary())], ["lang", "block", "words", "counts", "tokens"])
 
         for part, texts in text_slices(batches):
             for lang, text in zip(part.column(0).to_pylist(), texts):
@@ -196,7 +197,7 @@ def count_phrases(blocks: DataFrame, least: int, longest: int) -> DataFrame:
                 lang, width, range_bits = (batch.column(c)[row].as_py() for c in ("lang", "width", "ranges"))
                 known = batch.column("known")[row].values.flatten()
                 places, ids = (c.to_numpy() for c in known)
-                tokens = np.frombuffer(batch.column("tokens")[row].as_py(), np.int32)
+                tokens = np.frombuffer(zstandard.decompress(batch.column("tokens")[row].as_py()), np.int32)
                 numbers = np.zeros(max(tokens.max(initial=0), places.max(initial=0)) + 1, np.int64)
                 numbers[places] = ids
                 held[lang].append(numbers[tokens])
@@ -260,15 +261,18 @@ def collocations(docs: DataFrame, path: str, least: int = 30, longest: int = 4,
     blocks = word_blocks(docs, f"{path}/blocks")
     listed = blocks.select("lang", "block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
         "lang", "block", (F.col("place") + 1).alias("place"), F.col("w.words").alias("word"), F.col("w.counts").alias("count"))
-    totals = listed.groupBy("lang").agg(F.sum("count").alias("n"))
-    frequent = listed.groupBy("lang", "word").agg(F.sum("count").alias("a")).where(F.col("a") >= least)
-    number_in_groups(frequent, "lang", "word", "id").write.parquet(f"{path}/words")
+    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c)).alias("n"))
+    everywhere = F.sum("count").over(Window.partitionBy("lang", "word"))
+    (listed.withColumn("a", everywhere).where(F.col("a") >= least).select("lang", "word", "a", "block", "place")
+     .write.parquet(f"{path}/listed"))
+    frequent = spark.read.schema("lang string, word string, a long, block long, place int").parquet(f"{path}/listed")
+    number_in_groups(frequent.select("lang", "word", "a").distinct(), "lang", "word", "id").write.parquet(f"{path}/words")
     words = spark.read.schema("lang string, word string, a long, id long").parquet(f"{path}/words").withColumn("id", F.col("id") + 1)
     bits = F.length(F.bin(F.max("id")))
     ranges = F.length(F.bin(F.floor(F.first("n") / ENTRIES_A_RANGE).cast("long"))) - 1
     width = F.greatest(bits + bits % 2, F.lit(2))
     layout = words.join(totals, "lang").groupBy("lang").agg(width.alias("width"), F.least(ranges, width).alias("ranges"))
-    known = (listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block", "lang")
+    known = (frequent.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block", "lang")
              .agg(F.collect_list(F.struct("place", "id")).alias("known")))
     numbered = blocks.select("lang", "block", "tokens").join(known, ["block", "lang"]).join(layout, "lang")
     count_phrases(numbered, least, longest).write.parquet(f"{path}/phrases")
