@@ -1,11 +1,6 @@
-"""Quantile models: gradient boosting on the pinball loss, and a quantile regression forest.
+"""A quantile regression forest (Meinshausen, 2006), whose one fit gives any quantile.
 
-Quantile boosting (Friedman, 2001): start from the tau-quantile of the label; each round,
-fit an MLlib regression tree to the pinball-loss gradient, reset each leaf to the
-tau-quantile of the residuals that reach it (a grouped aggregate), and add it with
-shrinkage. Trees stay MLlib models; leaf values are small maps.
-
-Quantile forest (Meinshausen, 2006): an MLlib random forest gives every row one leaf per
+An MLlib random forest gives every row one leaf per
 tree. Each (tree, leaf) keeps a fixed-size grid of its training labels' quantiles, so
 scoring joins rows x trees, never rows x training rows; a row's predictive distribution
 pools its leaves' grids with equal weight per tree.
@@ -13,95 +8,16 @@ pools its leaves' grids with equal weight per tree.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor,
-                                   RandomForestRegressionModel, RandomForestRegressor)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabreg.session import ensure_checkpoint_dir
 from tabreg.sources.bundle import read_json as _read_json
 from tabreg.sources.bundle import write_json as _write_json
 
 
-def _leaf_map(values: dict[float, float]) -> F.Column:
-    kv = []
-    for k, v in sorted(values.items()):
-        kv += [F.lit(float(k)), F.lit(float(v))]
-    return F.create_map(*kv)
-
-
-@dataclass
-class QuantileBooster:
-    tau: float
-    init: float
-    rate: float
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
-    leaves: list[dict[float, float]] = field(default_factory=list)
-
-    def predict(self, df: DataFrame, features: str = "features", out: str = "q") -> DataFrame:
-        """Add column `out`: the boosted tau-quantile (in label units)."""
-        cur = df.withColumn(out, F.lit(float(self.init)))
-        for i, (tree, vals) in enumerate(zip(self.trees, self.leaves)):
-            leaf = f"__leaf{i}"
-            t = tree.copy().setFeaturesCol(features).setLeafCol(leaf) \
-                .setPredictionCol(f"__p{i}")
-            cur = t.transform(cur)
-            step = F.coalesce(F.try_element_at(_leaf_map(vals), F.col(leaf)), F.lit(0.0))
-            cur = cur.withColumn(out, F.col(out) + F.lit(self.rate) * step).drop(leaf, f"__p{i}")
-        return cur
-
-    def save(self, path: str) -> None:
-        for i, tree in enumerate(self.trees):
-            tree.write().overwrite().save(f"{path}/tree_{i}")
-        meta = {"tau": self.tau, "init": self.init, "rate": self.rate,
-                "leaves": [{str(k): v for k, v in lv.items()} for lv in self.leaves]}
-        _write_json(path, "booster.json", meta)
-
-    @classmethod
-    def load(cls, path: str) -> "QuantileBooster":
-        meta = _read_json(path, "booster.json")
-        trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{i}")
-                 for i in range(len(meta["leaves"]))]
-        leaves = [{float(k): float(v) for k, v in lv.items()} for lv in meta["leaves"]]
-        return cls(meta["tau"], meta["init"], meta["rate"], trees, leaves)
-
-
-def fit_quantile_booster(train: DataFrame, tau: float, rounds: int, rate: float, depth: int,
-                         row_share: float = 1.0, seed: int = 42, features: str = "features",
-                         label: str = "y", accuracy: int = 10_000,
-                         checkpoint_every: int = 5) -> QuantileBooster:
-    """Fit a tau-quantile booster; lineage is cut with reliable checkpoints."""
-    ensure_checkpoint_dir(train.sparkSession)
-    base = train.select(features, label)
-    init = base.agg(F.percentile_approx(label, tau, accuracy).alias("q")).first()["q"]
-    model = QuantileBooster(tau=tau, init=float(init), rate=rate)
-    cur = base.withColumn("f", F.lit(float(init))).cache()
-    for m in range(rounds):
-        grad = F.when(F.col(label) > F.col("f"), F.lit(tau)).otherwise(F.lit(tau - 1.0))
-        d = cur.withColumn("g", grad)
-        sample = d.sample(fraction=row_share, seed=seed + m) if row_share < 1.0 else d
-        tree = DecisionTreeRegressor(featuresCol=features, labelCol="g", maxDepth=depth,
-                                     seed=seed + m, leafCol="leaf").fit(sample)
-        scored = tree.transform(d)
-        vals = {float(r["leaf"]): float(r["v"]) for r in scored.groupBy("leaf").agg(
-            F.percentile_approx(F.col(label) - F.col("f"), tau, accuracy).alias("v")).collect()}
-        model.trees.append(tree)
-        model.leaves.append(vals)
-        step = F.coalesce(F.try_element_at(_leaf_map(vals), F.col("leaf")), F.lit(0.0))
-        nxt = scored.select(features, label, (F.col("f") + F.lit(rate) * step).alias("f"))
-        if (m + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.cache()
-            nxt.count()
-        cur.unpersist()
-        cur = nxt
-    cur.unpersist()
-    return model
-
-
 @dataclass
 class QuantileForest:
     forest: RandomForestRegressionModel
@@ -152,7 +68,8 @@ def fit_quantile_forest(train: DataFrame, seed: int = 42, grid_size: int = 21,
     """MLlib forest (default settings unless given) plus per-leaf label quantile grids."""
     forest = RandomForestRegressor(featuresCol=features, labelCol=label, seed=seed,
                                    leafCol="__leaves", **forest_params).fit(train)
-    probs = [i / (grid_size - 1) for i in range(grid_size)]
+    # Midpoints of equal shares: the grid's quantiles are then those of the leaf's labels.
+    probs = [(i + 0.5) / grid_size for i in range(grid_size)]
     leaves = forest.transform(train.select(features, label)).select(
         label, F.posexplode(_vector_to_array("__leaves")).alias("tree", "leaf"))
     grids = leaves.groupBy("tree", "leaf").agg(

@@ -10,14 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg import presets as P
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
-from tabreg.operators.quantiles import QuantileBooster, QuantileForest
+from tabreg.operators.boosting import BoostedTrees, load_boosted, save_boosted, with_estimates
+from tabreg.operators.quantiles import QuantileForest
 from tabreg.functions.exprs import col
 from tabreg.operators.training import LinearFit
 from tabreg.sources.bundle import bundle_exists, read_json, write_json
@@ -37,8 +38,8 @@ class PriceBundle:
     feature_means: list[float]
     linear: LinearFit | None = None
     tree: object = None
-    lower: QuantileBooster | None = None
-    upper: QuantileBooster | None = None
+    #: 'mean' and, for intervals, 'lower' and 'upper'.
+    boosted: dict[str, BoostedTrees] | None = None
     qforest: QuantileForest | None = None
     metrics: dict = field(default_factory=dict)
     params: dict = field(default_factory=dict)
@@ -49,7 +50,7 @@ class PriceBundle:
     def interval_kind(self) -> str:
         if self.qforest is not None:
             return "native_quantiles"
-        if self.lower is not None and self.upper is not None:
+        if self.boosted is not None and {"lower", "upper"} <= set(self.boosted):
             return "quantile_models"
         return "none"
 
@@ -65,9 +66,8 @@ class PriceBundle:
     def save(self, path: str) -> None:
         if self.tree is not None:
             self.tree.write().overwrite().save(f"{path}/model")
-        if self.lower is not None:
-            self.lower.save(f"{path}/lower")
-            self.upper.save(f"{path}/upper")
+        if self.boosted is not None:
+            save_boosted(SparkSession.getActiveSession(), self.boosted, f"{path}/boosted")
         if self.qforest is not None:
             self.qforest.save(f"{path}/qforest")
         meta = {
@@ -87,24 +87,16 @@ class PriceBundle:
         if not bundle_exists(spark, path):
             raise FileNotFoundError(f"no saved price bundle at {path}")
         m = read_json(path, "metadata.json")
-        tree = None
-        if m["kind"] == "random_forest":
-            tree = RandomForestRegressionModel.load(f"{path}/model")
-        elif m["kind"] == "gradient_boosting":
-            tree = GBTRegressionModel.load(f"{path}/model")
-        lower = upper = qforest = None
-        if m["interval_kind"] == "quantile_models":
-            lower = QuantileBooster.load(f"{path}/lower")
-            upper = QuantileBooster.load(f"{path}/upper")
-        elif m["interval_kind"] == "native_quantiles":
-            qforest = QuantileForest.load(spark, f"{path}/qforest")
+        tree = RandomForestRegressionModel.load(f"{path}/model") if m["kind"] == "random_forest" else None
+        boosted = load_boosted(spark, f"{path}/boosted") if m["kind"] == "gradient_boosting" else None
+        qforest = QuantileForest.load(spark, f"{path}/qforest") if m["interval_kind"] == "native_quantiles" else None
         return cls(model_name=m["model_name"], kind=m["kind"],
                    target_transform=m["target_transform"],
                    cleaning=C.CleaningValues.from_json(m["cleaning"]),
                    vocab=FE.Vocabulary.from_json(m["vocabulary"]),
                    feature_means=list(m["feature_means"]),
                    linear=None if m["linear"] is None else LinearFit.from_json(m["linear"]),
-                   tree=tree, lower=lower, upper=upper, qforest=qforest, metrics=m["metrics"],
+                   tree=tree, boosted=boosted, qforest=qforest, metrics=m["metrics"],
                    params=m["params"], random_state=m["random_state"],
                    interval_level=m["interval_level"])
 
@@ -136,6 +128,8 @@ class PriceBundle:
             vec = prepared.withColumn("__features", array_to_vector(F.col("x")))
             t = self.tree.copy().setFeaturesCol("__features").setPredictionCol("p")
             return t.transform(vec).drop("__features")
+        if self.boosted is not None:
+            return with_estimates(prepared, {"p": self.boosted["mean"]})
         if self.qforest is not None:
             vec = prepared.withColumn("__features", array_to_vector(F.col("x")))
             q = self.qforest.predict(vec, key, [0.5], features="__features")
@@ -144,13 +138,11 @@ class PriceBundle:
 
     def predict(self, prepared: DataFrame, key: str) -> DataFrame:
         """Adds predicted, lower and upper in dollars (bounds null without intervals)."""
+        if self.boosted is not None and self.has_intervals:
+            names = {"p": "mean", "__lo": "lower", "__hi": "upper"}
+            return self._in_dollars(with_estimates(prepared, {c: self.boosted[m] for c, m in names.items()}))
         out = self.predict_model_space(prepared, key)
-        if self.lower is not None:
-            vec = out.withColumn("__features", array_to_vector(F.col("x")))
-            vec = self.lower.predict(vec, "__features", "__lo")
-            vec = self.upper.predict(vec, "__features", "__hi")
-            out = vec.drop("__features")
-        elif self.qforest is not None:
+        if self.qforest is not None:
             vec = out.withColumn("__features", array_to_vector(F.col("x")))
             q = self.qforest.predict(vec, key, [0.05, 0.95], features="__features")
             out = out.join(q.withColumnRenamed("q0", "__lo").withColumnRenamed("q1", "__hi"),
@@ -158,6 +150,9 @@ class PriceBundle:
         else:
             out = out.withColumn("__lo", F.lit(None).cast("double")) \
                 .withColumn("__hi", F.lit(None).cast("double"))
+        return self._in_dollars(out)
+
+    def _in_dollars(self, out: DataFrame) -> DataFrame:
         return out.withColumn("predicted", self._invert(F.col("p"))) \
             .withColumn("lower", self._invert(F.col("__lo"))) \
             .withColumn("upper", self._invert(F.col("__hi"))) \

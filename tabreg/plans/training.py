@@ -7,14 +7,18 @@ from per-fold sufficient statistics. Forests are fitted at given settings, on al
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg import presets as P
 from tabreg.operators import linear as L
 from tabreg.operators import quantiles as Q
+from tabreg.operators.boosting import BoostSettings, fit_boosted
 from tabreg.operators import reports as R
 from tabreg.operators import training as T
 from tabreg.operators.scoring import PriceBundle
@@ -152,6 +156,45 @@ def train_forest_model(spark: SparkSession, sf_dir: str, num_trees: int = 200, m
                                         "mape double, r2 double")
 
 
+def train_boosted_model(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings()) -> DataFrame:
+    """Fit boosted trees for the log price and its 5% and 95% quantiles, test them and save the bundle.
+
+    Every priced training sale is used, copies included. One row tells the settings, the errors
+    over every priced test sale in dollars and the share of prices within the bounds.
+    """
+    prep = prepare_sales(spark, sf_dir)
+    frame, means = filled_frame(prep.featured)
+    priced = frame.where(F.col("y").isNotNull()).select(
+        "split", "x", "y", "price", F.xxhash64(P.ID_COL, F.lit(settings.seed)).alias("draw"))
+    path = work_dir(spark, sf_dir, "boosting_rows")
+    write_table(priced, path)
+    stored = spark.read.parquet(path)
+    train, test = (stored.where(F.col("split") == side) for side in ("train", "test"))
+    train = train.select("x", "y", "draw").cache()
+    losses = {"mean": None, "lower": 0.05, "upper": 0.95}
+    # The rounds of one model follow one another; the three models' jobs share the cluster.
+    with ThreadPoolExecutor(len(losses)) as pool:
+        fits = {name: pool.submit(inheritable_thread_target(spark)(fit_boosted), train, settings, quantile)
+                for name, quantile in losses.items()}
+        models = {name: fit.result() for name, fit in fits.items()}
+    bundle = PriceBundle(model_name="gradient_boosting", kind="gradient_boosting", target_transform="log1p",
+                         cleaning=prep.cleaning, vocab=prep.vocab, feature_means=means, boosted=models,
+                         params=asdict(settings), random_state=settings.seed)
+    scored, price = bundle.predict(test, P.ID_COL), F.col("price").cast("double")
+    inside = price.between(F.least("lower", "upper"), F.greatest("lower", "upper"))
+    metrics = scored.agg(*R.regression_metric_columns(F.col("predicted"), price),
+                         (F.avg(inside.cast("double")) * 100).alias("coverage_pct")).first().asDict()
+    bundle.metrics = metrics
+    bundle.save(bundle_path(spark, sf_dir, "boosted_bundle"))
+    row = (settings.rounds, settings.learning_rate, settings.max_depth, settings.row_share, settings.column_share,
+           settings.l1, settings.l2, train.count(), test.count(),
+           *(metrics[m] for m in ("rmse", "mae", "mape", "r2", "coverage_pct")))
+    train.unpersist()
+    return spark.createDataFrame([row], "rounds int, learning_rate double, max_depth int, row_share double, "
+                                        "column_share double, l1 double, l2 double, train_rows bigint, test_rows bigint, "
+                                        "rmse double, mae double, mape double, r2 double, coverage_pct double")
+
+
 def _quantile_forest(vec: DataFrame, label: str) -> Q.QuantileForest:
     """Quantile regression forest with the usual defaults: deep trees that try every feature at each split."""
     priced = (F.col("split") == "train") & F.col("y").isNotNull()

@@ -48,6 +48,18 @@ def test_forest_is_fitted_as_reported_and_reloads(spark, small):
     assert score_raw(bundle, raw_sales(spark, small).limit(20), ["order_no"]).where("predicted > 0").count() == 20
 
 
+def test_boosted_model_is_saved_with_its_bounds(spark, small):
+    from tabreg.operators.boosting import BoostSettings
+    row = training.train_boosted_model(spark, small, BoostSettings(rounds=12, learning_rate=0.3)).first()
+    bundle = PriceBundle.load(spark, training.bundle_path(spark, small, "boosted_bundle"))
+    assert bundle.interval_kind == "quantile_models" and {len(m.leaves) for m in bundle.boosted.values()} == {12}
+    assert row.rounds == 12 and row.rmse >= row.mae >= 0 and bundle.metrics["rmse"] == row.rmse and row.r2 > 0.3
+    sales = raw_sales(spark, small).dropDuplicates(["order_no"])
+    scored = score_raw(bundle, sales, ["order_no", "sale_price"]).toPandas()
+    assert len(scored) == sales.count() and (scored.lower < scored.upper).mean() > 0.95
+    assert "MapInArrow" in score_raw(bundle, sales, ["order_no"])._jdf.queryExecution().simpleString()
+
+
 def test_every_test_sale_gets_an_interval(spark, small):
     from tabreg import presets as P
     from tabreg.plans.common import with_split
