@@ -25,7 +25,7 @@ from tabreg.session import checkpoint_root
 
 #: Lower-cases A-Z and turns every mark that ends a piece into a full stop.
 PIECES = bytes(46 if c in b".,;:!?\n\r\x0b\x0c" else c + 32 if 65 <= c <= 90 else c for c in range(256))
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 COUNT_AT_ONCE = 1 << 21
 ENTRIES_A_RANGE = 1 << 22
 BLOCKS = "lang string, block long, words array<string>, counts array<long>, tokens binary"
@@ -35,13 +35,14 @@ FILTERS = "lang string, size int, part int, bits int, quotients binary, left bin
 def word_blocks(docs: DataFrame, path: str) -> DataFrame:
     """Write the texts as numbered words, in blocks: each has its own list of words; 0 ends a piece."""
     def number(batches):
-        seen, made = {}, 0
+        seen, sizes, made = {}, defaultdict(int), 0
 
         def block(lang):
             nonlocal made
             table, tokens = seen.pop(lang)
+            sizes.pop(lang)
             made += 1
-            ids = np.array(tokens, np.int32)
+            ids = np.concatenate(tokens)
             counts = np.bincount(ids, minlength=len(table))[1:]
             return pa.RecordBatch.from_arrays(
                 [pa.array([lang], pa.string()), pa.array([(TaskContext.get().partitionId() << 32) + made]),
@@ -53,11 +54,12 @@ def word_blocks(docs: DataFrame, path: str) -> DataFrame:
                 if lang not in seen:
                     table = defaultdict()
                     table.default_factory = table.__len__
-                    seen[lang] = table, [table[b"."]]
+                    seen[lang] = table, [np.array([table[b"."]], np.int32)]
                 table, tokens = seen[lang]
-                tokens += map(table.__getitem__, text.translate(PIECES).replace(b".", b" . ").split())
-                tokens.append(0)
-                if len(tokens) >= BLOCK_WORDS:
+                words = text.translate(PIECES).replace(b".", b" . ").split()
+                tokens.append(np.fromiter(map(table.__getitem__, [*words, b"."]), np.int32, len(words) + 1))
+                sizes[lang] += len(words) + 1
+                if sizes[lang] >= BLOCK_WORDS:
                     yield block(lang)
         for lang in list(seen):
             yield block(lang)

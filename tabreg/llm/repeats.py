@@ -228,7 +228,8 @@ def shared_anchors(blocks: DataFrame, parts: int, length: int) -> DataFrame:
         lists = [widen(data) for data in table.column("codes").to_pylist()]
         codes = np.sort(np.concatenate(lists))
         common = np.unique(codes[1:][codes[1:] == codes[:-1]])
-        bits = [np.packbits(np.isin(mine, common, kind="sort")).tobytes() for mine in lists]
+        common = np.append(common, np.uint64(LAST))
+        bits = [np.packbits(common[np.searchsorted(common, mine)] == mine).tobytes() for mine in lists]
         return pa.table({"block": table.column("block"), "part": table.column("part"),
                          "size": pa.array(map(len, lists), pa.int64()), "bits": pa.array(bits, pa.binary())})
 
