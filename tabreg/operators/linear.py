@@ -106,8 +106,7 @@ def _partial_moments(key_col: str, x_col: str, y_col: str, p: int, shift: np.nda
     return run
 
 
-def sum_arrays_by_key(partial: DataFrame, size: int, n_partitions: int,
-                      fan_in: int = 64) -> dict[int, np.ndarray]:
+def sum_arrays_by_key(partial: DataFrame, size: int, fan_in: int = 64) -> dict[int, np.ndarray]:
     """Element-wise sum of `stats` arrays per integer `key`, as a tree of bounded fan-in.
 
     `partial` holds one row per (input partition, key). Each level combines up to `fan_in`
@@ -120,13 +119,14 @@ def sum_arrays_by_key(partial: DataFrame, size: int, n_partitions: int,
         return F.aggregate(F.collect_list(c), zero,
                            lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
 
-    if n_partitions > fan_in:
-        partial = partial.withColumn("b", F.spark_partition_id())
+    partial = kept = partial.withColumn("b", F.spark_partition_id()).cache()
+    n_partitions = (partial.agg(F.max("b")).first()[0] or 0) + 1
     while n_partitions > fan_in:
         partial = (partial.groupBy("key", F.floor(F.col("b") / fan_in).alias("b"))
                    .agg(total(F.col("stats")).alias("stats")))
         n_partitions = math.ceil(n_partitions / fan_in)
     rows = partial.groupBy("key").agg(total(F.col("stats")).alias("stats")).collect()
+    kept.unpersist()
     return {r["key"]: np.array(r["stats"], dtype=float) for r in rows}
 
 
@@ -142,18 +142,18 @@ def moments_by_key(df: DataFrame, key: F.Column, x: F.Column, y: F.Column, p: in
     shift = np.array(typical["x"] if typical else np.zeros(p), dtype=float)
     partial = src.mapInArrow(_partial_moments("key", "x", "y", p, shift),
                              "key int, stats array<double>")
-    sums = sum_arrays_by_key(partial, size, src.rdd.getNumPartitions(), fan_in)
+    sums = sum_arrays_by_key(partial, size, fan_in)
     return {k: Moments.from_flat(v, p, shift) for k, v in sums.items()}
 
 
-def _partial_pairwise(p: int):
+def _partial_pairwise(p: int, shift: np.ndarray):
     def run(batches):
         acc = None
         for b in batches:
             if b.num_rows == 0:
                 continue
             cols = [b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(p)]
-            X = np.column_stack(cols)
+            X = np.column_stack(cols) - shift
             M = (~np.isnan(X)).astype(float)
             A = np.where(M > 0, X, 0.0)
             part = np.concatenate([(M.T @ M).ravel(), (A.T @ M).ravel(),
@@ -171,13 +171,16 @@ def pairwise_correlations(df: DataFrame, columns: list[str], fan_in: int = 64
     """Pearson r and pair counts of every column pair over rows where both are non-null.
 
     One pass: per Arrow batch, masked cross products give each pair's count, sums, sums
-    of squares and cross sum. r is NaN with fewer than two pairs or zero variance.
+    of squares and cross sum. Values are taken from those of a few rows, so that large values with
+    a small spread keep their digits. r is NaN with fewer than two pairs or zero variance.
     """
     p = len(columns)
     src = df.select(*[F.col("`" + c + "`").cast("double").alias(f"c{i}")
                       for i, c in enumerate(columns)])
-    partial = src.mapInArrow(_partial_pairwise(p), "key int, stats array<double>")
-    sums = sum_arrays_by_key(partial, 4 * p * p, src.rdd.getNumPartitions(), fan_in)
+    few = np.array(src.limit(100).collect(), dtype=float).reshape(-1, p)
+    shift = np.array([np.median(c[~np.isnan(c)]) if (~np.isnan(c)).any() else 0.0 for c in few.T])
+    partial = src.mapInArrow(_partial_pairwise(p, shift), "key int, stats array<double>")
+    sums = sum_arrays_by_key(partial, 4 * p * p, fan_in)
     v = sums.get(0, np.zeros(4 * p * p))
     n, sa, saa, sab = (v[i * p * p:(i + 1) * p * p].reshape(p, p) for i in range(4))
     # sa[i, j]: sum of column i over rows where j is also present.

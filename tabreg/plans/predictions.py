@@ -94,8 +94,8 @@ def prediction_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     rep = R.prediction_report(predictions(spark, sf_dir))
     path = work_dir(spark, sf_dir, "prediction_report")
     rep.write.mode("overwrite").partitionBy("model_name").parquet(path)
-    stored = spark.read.parquet(path)
-    return stored.select(*rep.columns)
+    # With the schema, names such as 007 stay text and a table without rows can be read.
+    return spark.read.schema(rep.schema).parquet(path).select(*rep.columns)
 
 
 def interval_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

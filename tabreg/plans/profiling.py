@@ -15,9 +15,10 @@ from tabreg.functions.exprs import col, pearson
 from tabreg.operators import cleaning as C
 from tabreg.operators import features as FE
 from tabreg.operators import profile as PR
+from tabreg.operators.association import text_association
 from tabreg.plans.common import prepare_sales, raw_sales
 from tabreg.session import work_dir
-from tabreg.sources.tables import (SALE_FIELDS, conform_schema, read_table, schema_drift,
+from tabreg.sources.tables import (SALE_FIELDS, TEXT_FIELDS, conform_schema, read_table, schema_drift,
                                    write_table)
 
 log = logging.getLogger(__name__)
@@ -86,17 +87,18 @@ def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    prep = prepare_sales(spark, sf_dir)
-    report = C.cleaning_report(prep.cleaned)
-    C.warn_on_nulls(report.collect())
-    return report
+    raw = raw_sales(spark, sf_dir)
+    report = C.cleaning_report(C.apply_cleaning(raw, C.fit_cleaning(raw)))
+    rows = report.collect()
+    C.warn_on_nulls(rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def clean_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean every sale record, report nulls, and write the whole cleaned table."""
-    prep = prepare_sales(spark, sf_dir)
+    raw = raw_sales(spark, sf_dir)
     path = work_dir(spark, sf_dir, "cleaned_sales")
-    write_table(prep.cleaned, path)
+    write_table(C.apply_cleaning(raw, C.fit_cleaning(raw)), path)
     stored = spark.read.parquet(path)
     C.warn_on_nulls(C.cleaning_report(stored).collect())
     return stored.select("order_no", "pid", "ms_subclass", "lot_frontage", "mas_vnr_type",
@@ -238,3 +240,8 @@ def price_area_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 def screen_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return PR.screen_features(raw_sales(spark, sf_dir), P.TARGET, [P.ID_COL, P.PARCEL_COL])
 
+
+
+def text_field_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each pair of text fields of the sale records repeats the other."""
+    return text_association(raw_sales(spark, sf_dir), TEXT_FIELDS)

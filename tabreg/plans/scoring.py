@@ -21,6 +21,7 @@ from tabreg.sources.tables import SALE_FIELDS, read_table, write_table
 
 REPORT_COLUMNS = ["order_no", "pid", "predicted_price", "price_lower", "price_upper",
                   "interval_width", "actual_price", "error", "error_pct"]
+DAY_TASKS = 8
 
 
 def listings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,9 +125,11 @@ def score_listings_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     report = score_rows(bundle, latest_by_day(listings(spark, sf_dir)), carry, key="record_id")
     path = work_dir(spark, sf_dir, "daily_listing_predictions")
     columns = ["batch_day", *REPORT_COLUMNS, "closed_today"]
-    (report.select(*columns).repartition("batch_day").write.mode("overwrite")
+    report = report.select(*columns)
+    # A day's rows go to a few tasks, so that a busy day is no burden.
+    (report.repartition("batch_day", F.pmod(F.xxhash64(P.ID_COL), F.lit(DAY_TASKS))).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_day").parquet(path))
-    stored = spark.read.parquet(path).select(*columns)
+    stored = spark.read.schema(report.schema).parquet(path).select(*columns)
     closed = stored.where("closed_today")
     write_table(R.error_summary(closed, ["batch_day"]).join(
         R.interval_coverage(closed, ["batch_day"]).select("batch_day", "coverage_pct"), "batch_day", "left"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tabreg import presets as P
 from tabreg.operators import linear as L
 from tabreg.operators import quantiles as Q
-from tabreg.operators.boosting import BoostSettings, fit_boosted
+from tabreg.operators.boosting import BoostedTrees, BoostSettings, fit_boosted
 from tabreg.operators import reports as R
 from tabreg.operators import training as T
 from tabreg.operators.scoring import PriceBundle
@@ -29,6 +29,7 @@ from tabreg.sources.tables import write_table
 
 
 log = logging.getLogger(__name__)
+BOOST_ROWS_A_TASK = 20_000
 
 
 def bundle_path(spark: SparkSession, sf_dir: str, name: str = "price_bundle") -> str:
@@ -156,6 +157,23 @@ def train_forest_model(spark: SparkSession, sf_dir: str, num_trees: int = 200, m
                                         "mape double, r2 double")
 
 
+def fit_boosted_bounds(train: DataFrame, settings: BoostSettings) -> dict[str, BoostedTrees]:
+    """Boosted trees for the mean of `y` and its 5% and 95% quantiles.
+
+    The rounds of one model follow one another, so the three models' jobs share the cluster. Small
+    tables get few partitions, since each round runs several jobs over them.
+    """
+    rows = train.select("x", "y", F.xxhash64(P.ID_COL, F.lit(settings.seed)).alias("draw"))
+    rows = rows.coalesce(1 + rows.count() // BOOST_ROWS_A_TASK).cache()
+    losses = {"mean": None, "lower": 0.05, "upper": 0.95}
+    with ThreadPoolExecutor(len(losses)) as pool:
+        fits = {name: pool.submit(inheritable_thread_target(train.sparkSession)(fit_boosted), rows, settings, quantile)
+                for name, quantile in losses.items()}
+        models = {name: fit.result() for name, fit in fits.items()}
+    rows.unpersist()
+    return models
+
+
 def train_boosted_model(spark: SparkSession, sf_dir: str, settings: BoostSettings = BoostSettings()) -> DataFrame:
     """Fit boosted trees for the log price and its 5% and 95% quantiles, test them and save the bundle.
 
@@ -164,19 +182,12 @@ def train_boosted_model(spark: SparkSession, sf_dir: str, settings: BoostSetting
     """
     prep = prepare_sales(spark, sf_dir)
     frame, means = filled_frame(prep.featured)
-    priced = frame.where(F.col("y").isNotNull()).select(
-        "split", "x", "y", "price", F.xxhash64(P.ID_COL, F.lit(settings.seed)).alias("draw"))
+    priced = frame.where(F.col("y").isNotNull()).select(P.ID_COL, "split", "x", "y", "price")
     path = work_dir(spark, sf_dir, "boosting_rows")
     write_table(priced, path)
     stored = spark.read.parquet(path)
     train, test = (stored.where(F.col("split") == side) for side in ("train", "test"))
-    train = train.select("x", "y", "draw").cache()
-    losses = {"mean": None, "lower": 0.05, "upper": 0.95}
-    # The rounds of one model follow one another; the three models' jobs share the cluster.
-    with ThreadPoolExecutor(len(losses)) as pool:
-        fits = {name: pool.submit(inheritable_thread_target(spark)(fit_boosted), train, settings, quantile)
-                for name, quantile in losses.items()}
-        models = {name: fit.result() for name, fit in fits.items()}
+    models = fit_boosted_bounds(train, settings)
     bundle = PriceBundle(model_name="gradient_boosting", kind="gradient_boosting", target_transform="log1p",
                          cleaning=prep.cleaning, vocab=prep.vocab, feature_means=means, boosted=models,
                          params=asdict(settings), random_state=settings.seed)
@@ -189,7 +200,6 @@ def train_boosted_model(spark: SparkSession, sf_dir: str, settings: BoostSetting
     row = (settings.rounds, settings.learning_rate, settings.max_depth, settings.row_share, settings.column_share,
            settings.l1, settings.l2, train.count(), test.count(),
            *(metrics[m] for m in ("rmse", "mae", "mape", "r2", "coverage_pct")))
-    train.unpersist()
     return spark.createDataFrame([row], "rounds int, learning_rate double, max_depth int, row_share double, "
                                         "column_share double, l1 double, l2 double, train_rows bigint, test_rows bigint, "
                                         "rmse double, mae double, mape double, r2 double, coverage_pct double")

@@ -17,17 +17,36 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabreg.sources.tables import read_optional
 
 
+class VersionList:
+    """Numbered versions of something stored in folders; the highest number is current.
+
+    A new version is added with one row written after everything else, so readers see either the
+    old version or the whole new one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def current_path(self) -> str | None:
+        known = read_optional(self.spark, self.path)
+        return None if known is None else known.agg(F.max_by("path", "version").alias("path")).first()["path"]
+
+    def add(self, path: str) -> None:
+        known = read_optional(self.spark, self.path)
+        last = None if known is None else known.agg(F.max("version")).first()[0]
+        self.spark.createDataFrame([((last or 0) + 1, path)], "version long, path string") \
+            .coalesce(1).write.mode("append").parquet(self.path)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pointer = f"{self.root}/versions"
+        self.versions = VersionList(spark, f"{self.root}/versions")
 
     def current_path(self) -> str | None:
-        ptr = read_optional(self.spark, self.pointer)
-        if ptr is None:
-            return None
-        return ptr.agg(F.max_by("path", "version").alias("path")).first()["path"]
+        return self.versions.current_path()
 
     def read(self) -> DataFrame | None:
         path = self.current_path()
@@ -41,8 +60,5 @@ class VersionedTable:
         merged = reduce(rows, keys, order)
         path = f"{self.root}/v-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(path)
-        known = read_optional(self.spark, self.pointer)
-        last = None if known is None else known.agg(F.max("version")).first()[0]
-        self.spark.createDataFrame([((last or 0) + 1, path)], "version long, path string") \
-            .coalesce(1).write.mode("append").parquet(self.pointer)
+        self.versions.add(path)
         return self.spark.read.parquet(path)

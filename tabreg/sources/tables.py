@@ -53,6 +53,7 @@ def schema_of(ddl: str) -> T.StructType:
 
 SALE_SCHEMA: T.StructType = schema_of(SALE_FIELDS_DDL)
 SALE_FIELDS: list[str] = SALE_SCHEMA.fieldNames()
+TEXT_FIELDS: list[str] = [f.name for f in SALE_SCHEMA if isinstance(f.dataType, T.StringType)]
 
 LISTING_SCHEMA = schema_of(
     "record_id BIGINT, batch_day INT, listed_at TIMESTAMP, received_at TIMESTAMP, "

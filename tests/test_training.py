@@ -14,7 +14,7 @@ from tabreg.sources.store import VersionedTable
 def test_partial_sums_of_many_partitions(spark):
     rows = (spark.range(0, 70, 1, 70)
             .select((F.col("id") % 2).cast("int").alias("key"), F.array(F.lit(1.0), F.col("id").cast("double")).alias("stats")))
-    sums = L.sum_arrays_by_key(rows, 2, 70, fan_in=4)
+    sums = L.sum_arrays_by_key(rows, 2, fan_in=4)
     assert sums[0].tolist() == [35, sum(range(0, 70, 2))] and sums[1].tolist() == [35, sum(range(1, 70, 2))]
 
 
