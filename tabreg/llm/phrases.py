@@ -27,9 +27,10 @@ from tabreg.session import checkpoint_root
 PIECES = bytes(46 if c in b".,;:!?\n\r\x0b\x0c" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 BLOCK_WORDS = 1 << 20
 COUNT_AT_ONCE = 1 << 21
-ENTRIES_A_RANGE = 1 << 22
+ENTRIES_A_RANGE = 1 << 21
+BROADCAST_ROWS = 10_000
 BLOCKS = "lang string, block long, words array<string>, counts array<long>, tokens binary"
-FILTERS = "lang string, size int, part int, bits int, quotients binary, left binary, right binary, counts binary, more binary"
+FILTERS = "lang string, size int, width int, ranges int, part int, bits int, quotients binary, left binary, right binary, counts binary, more binary"
 
 
 def word_blocks(docs: DataFrame, path: str) -> DataFrame:
@@ -187,11 +188,11 @@ def count_phrases(blocks: DataFrame, least: int, longest: int) -> DataFrame:
                 half = size * width // 2
                 left, right, counts = tallied(*shuffled(*pack([r[whole] for r in runs], width), half), half)
                 bounds = np.searchsorted(left >> np.uint64(half - range_bits), np.arange((1 << range_bits) + 1))
-                rows += [(lang, size, part, *filter_of(left[a:b], right[a:b], counts[a:b], half, range_bits))
+                rows += [(lang, size, width, range_bits, part, *filter_of(left[a:b], right[a:b], counts[a:b], half, range_bits))
                          for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
             if rows:
-                names = ["lang", "size", "part", "bits", "quotients", "left", "right", "counts", "more"]
-                types = [pa.string(), *[pa.int32()] * 3, *[pa.binary()] * 5]
+                names = ["lang", "size", "width", "ranges", "part", "bits", "quotients", "left", "right", "counts", "more"]
+                types = [pa.string(), *[pa.int32()] * 5, *[pa.binary()] * 5]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         for batch in batches:
@@ -221,8 +222,7 @@ def count_phrases(blocks: DataFrame, least: int, longest: int) -> DataFrame:
         return pa.table({"lang": pa.array([rows[0]["lang"]] * len(ids), pa.string()),
                          "ids": pa.array(list(ids), pa.list_(pa.int64())), "a": pa.array(counts[often], pa.int64())})
 
-    layouts = blocks.select("lang", "width", "ranges").distinct()
-    return (blocks.select("lang", "width", "ranges", "tokens", "known").mapInArrow(count, FILTERS).join(layouts, "lang")
+    return (blocks.select("lang", "width", "ranges", "tokens", "known").mapInArrow(count, FILTERS)
             .groupBy("lang", "size", "part").applyInArrow(merge, "lang string, ids array<long>, a long"))
 
 
@@ -270,10 +270,15 @@ def collocations(docs: DataFrame, path: str, least: int = 30, longest: int = 4,
     frequent = spark.read.schema("lang string, word string, a long, block long, place int").parquet(f"{path}/listed")
     number_in_groups(frequent.select("lang", "word", "a").distinct(), "lang", "word", "id").write.parquet(f"{path}/words")
     words = spark.read.schema("lang string, word string, a long, id long").parquet(f"{path}/words").withColumn("id", F.col("id") + 1)
-    bits = F.length(F.bin(F.max("id")))
-    ranges = F.length(F.bin(F.floor(F.first("n") / ENTRIES_A_RANGE).cast("long"))) - 1
+    bits = F.length(F.bin("id"))
+    ranges = F.length(F.bin(F.floor(F.col("n") / ENTRIES_A_RANGE).cast("long"))) - 1
     width = F.greatest(bits + bits % 2, F.lit(2))
-    layout = words.join(totals, "lang").groupBy("lang").agg(width.alias("width"), F.least(ranges, width).alias("ranges"))
+    layout = (words.groupBy("lang").agg(F.max("id").alias("id")).join(totals, "lang")
+              .select("lang", width.cast("int").alias("width"), F.least(ranges, width).cast("int").alias("ranges")))
+    layout.write.parquet(f"{path}/layout")
+    layout = spark.read.schema("lang string, width int, ranges int").parquet(f"{path}/layout")
+    # A row a language: a shuffle by language would bring a common one to a single task.
+    layout = F.broadcast(layout) if layout.count() <= BROADCAST_ROWS else layout
     known = (frequent.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block", "lang")
              .agg(F.collect_list(F.struct("place", "id")).alias("known")))
     numbered = blocks.select("lang", "block", "tokens").join(known, ["block", "lang"]).join(layout, "lang")
