@@ -50,8 +50,10 @@ class WordEncoder:
 
     def encode_word(self, word: bytes) -> bytes:
         if word.isalpha():  # ASCII letters only
-            return self.pieces[word.lower()]
+            return self.encode_piece(word) if word.islower() else self.words[word.lower()]
         core = word.rstrip(MARKS)
+        if core.isalpha():
+            return self.words[core.lower()] + self.pieces[word[len(core):]]
         text = core.decode("utf-8")
         if text.isalpha() and (text.isascii() or unicodedata.is_normalized("NFC", text)):
             lower = "".join(map(str.lower, text)).encode()
