@@ -59,3 +59,13 @@ def test_top_k_is_exact_under_salting(spark):
     got = [(r.g, r.id) for r in top.orderBy("g", "rank").collect()]
     want_a = sorted([r for r in rows if r[0] == "a"], key=lambda r: (-r[2], r[1]))[:5]
     assert got == [("a", r[1]) for r in want_a] + [("b", 0), ("b", 1), ("b", 2)]
+
+
+def test_written_report_keeps_text_names_and_empty_tables(spark, tmp_path):
+    from tabreg.plans.predictions import prediction_report
+    from tabreg.sources.tables import PREDICTION_SCHEMA
+    rows = [(name, 1, 100.5, None, None, 100, None) for name in ("007", "1e3")]
+    for folder, found in (("some", rows), ("none", [])):
+        spark.createDataFrame(found, PREDICTION_SCHEMA).write.parquet(str(tmp_path / folder / "price_predictions.parquet"))
+        report = prediction_report(spark, str(tmp_path / folder))
+        assert sorted(r.model_name for r in report.collect()) == [r[0] for r in found]
