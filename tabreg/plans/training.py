@@ -157,6 +157,14 @@ def train_forest_model(spark: SparkSession, sf_dir: str, num_trees: int = 200, m
                                         "mape double, r2 double")
 
 
+def ensure_forest(spark: SparkSession, sf_dir: str) -> str:
+    """Train the forest of this sale history if none is saved yet; return its bundle's path."""
+    path = bundle_path(spark, sf_dir, "forest_bundle")
+    if not bundle_exists(spark, path):
+        train_forest_model(spark, sf_dir)
+    return path
+
+
 def fit_boosted_bounds(train: DataFrame, settings: BoostSettings) -> dict[str, BoostedTrees]:
     """Boosted trees for the mean of `y` and its 5% and 95% quantiles.
 
