@@ -69,9 +69,14 @@ def model_frame(featured: DataFrame, complete_only: bool = True) -> DataFrame:
     return df
 
 
-def filled_frame(featured: DataFrame) -> tuple[DataFrame, list[float]]:
-    """`model_frame` of every row, null features replaced by their training means, and the means."""
+def filled_frame(featured: DataFrame, whole: bool = False) -> tuple[DataFrame, list[float]]:
+    """`model_frame` of every row, null features replaced by their training means, and the means.
+
+    With `whole`, every row is a training row.
+    """
     frame = model_frame(featured, complete_only=False)
+    if whole:
+        frame = frame.withColumn("split", F.lit("train"))
     means = feature_means(frame.where(col("split") == "train"), len(frame.first()["x"]))
     filled = F.zip_with("x", F.array(*map(F.lit, means)), lambda v, m: F.coalesce(v, m))
     return frame.withColumn("x", filled), means

@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabreg import presets as P
-from tabreg.functions.exprs import equal_width_bin, round_to_long
+from tabreg.functions.exprs import equal_width_bin, round_to_long, split_label
 from tabreg.operators import calibration as CAL
 from tabreg.operators import compare as K
+from tabreg.operators import linear as L
 from tabreg.operators import profile as PR
 from tabreg.operators import reports as R
+from tabreg.operators.blending import blend_weights
 from tabreg.session import work_dir
 from tabreg.sources.store import VersionedTable
 from tabreg.sources.tables import read_table, write_table
@@ -227,3 +230,42 @@ def merge_prediction_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merged.select("model_name", "order_no", "predicted", "lower", "upper",
                          "actual_price", "scored_at")
 
+
+def blended(pred: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mix of all models with the least squared error: its report, and every sale's blended estimate.
+
+    Sales that every model scored take part. Those of the training side with a known price set the
+    weights, and those of the test side check them. Without the former both tables are empty.
+    """
+    spark = pred.sparkSession
+    models = [r.model_name for r in pred.select("model_name").distinct().orderBy("model_name").collect()]
+    estimates = [F.max(F.when(F.col("model_name") == m, F.col("predicted"))) for m in models]
+    rows = (pred.groupBy(P.ID_COL).agg(F.array(*estimates).cast("array<double>").alias("p"), F.max("actual_price").alias("actual_price"))
+            .where(F.forall("p", lambda v: v.isNotNull())).withColumn("split", split_label(F.col(P.ID_COL), P.SEED, P.TEST_PERCENT)))
+    known = rows.where("actual_price is not null")
+    errors = F.transform("p", lambda v: v - F.col("actual_price"))
+    moments = L.moments_by_key(known.where("split = 'train'"), F.lit(0), errors, F.lit(0.0), len(models)).get(0)
+    report = "model_name string, weight double, fit_rmse double"
+    weights, fits = np.zeros(len(models)), []
+    if moments is not None:
+        products = moments.cov_xx() + np.outer(moments.mean_x(), moments.mean_x())
+        weights = blend_weights(products)
+        size = np.sqrt(np.maximum([*np.diag(products), weights @ products @ weights], 0)).tolist()
+        fits = list(zip([*models, "(blend)"], [*weights.tolist(), None], size))
+    mix = F.aggregate(F.zip_with("p", F.array(*map(F.lit, weights.tolist())).cast("array<double>"), lambda v, w: v * w), F.lit(0.0), lambda a, b: a + b)
+    scored = rows.withColumn("blend", mix).where(F.lit(bool(fits)))
+    named = F.explode(F.arrays_zip(F.array(*map(F.lit, [*models, "(blend)"])).alias("model_name"),
+                                   F.concat("p", F.array("blend")).alias("predicted")))
+    checks = scored.where("split = 'test' and actual_price is not null").select("actual_price", named.alias("e")).groupBy(
+        F.col("e.model_name").alias("model_name")).agg(
+        *R.regression_metric_columns(F.col("e.predicted"), F.col("actual_price").cast("double")))
+    found = spark.createDataFrame(fits, report).join(checks, "model_name", "left").select(
+        "model_name", "weight", "fit_rmse", F.coalesce("n", F.lit(0).cast("long")).alias("n_check"), "rmse", "mae", "mape", "r2")
+    return found, scored.select(P.ID_COL, F.col("blend").alias("predicted"), "actual_price")
+
+
+def blend_model_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weights and errors of the models' best mix; its estimates go to `blended_predictions`."""
+    report, estimates = blended(predictions(spark, sf_dir))
+    write_table(estimates, work_dir(spark, sf_dir, "blended_predictions"))
+    return report

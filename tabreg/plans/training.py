@@ -30,6 +30,7 @@ from tabreg.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 BOOST_ROWS_A_TASK = 20_000
+FOREST_SETTINGS = {"num_trees": 200, "max_depth": 10, "min_leaf": 4, "feature_share": 0.5}
 
 
 def bundle_path(spark: SparkSession, sf_dir: str, name: str = "price_bundle") -> str:
