@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabreg.plans import common, training
+from tabreg.plans import common, modeling, training
 from sale_rows import frame, row
 
 
@@ -34,3 +34,8 @@ def test_fits_read_stored_rows_and_cache_none(spark, sales, monkeypatch):
     monkeypatch.setattr(type(prep.featured), "cache", refuse)
     rows, bundle = training.fit_price_models(prep)
     assert len(rows) == 4 and bundle.metrics["r2"] > 0.9
+
+
+def test_linear_fits_build_the_features_once(spark, sales):
+    files = modeling.linear_state(spark, sales).frame.inputFiles()
+    assert files and not any("home_sales" in name for name in files)
