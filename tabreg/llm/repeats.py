@@ -9,8 +9,11 @@ work has three steps:
 2. Each block sorts what is left into a suffix array (Larsson and Sadakane's refinement of groups
    by ranks), measures the common prefixes of neighbours (Kasai's reuse of the previous one)
    and so finds each passage's smallest document in the block.
-3. What no document of its own block repeats goes to the other blocks' shares of the same anchor,
-   sorted, where binary search finds each passage's smallest document of all.
+3. What no document of its own block repeats meets the other blocks' shares of the same anchor. An
+   anchor stands for its text there by a 64-bit hash, and only the bytes around it are sent. A hash of
+   those, of their place and of the anchor tells passages apart and finds the smallest document of all.
+
+Blocks exchange numbers and text in packed, compressed form.
 """
 
 from __future__ import annotations
@@ -28,17 +31,40 @@ from tabreg.session import checkpoint_root
 
 BLOCK_BYTES = 1 << 21
 SLICE = 1 << 20
-#: Anchor hashes have 40 bits; a chance match costs time and never changes the result.
+#: Blocks first compare 40 bits of each anchor's hash; a chance match there only costs time.
 CODE_BITS = 40
-CODES_AT_ONCE = 1 << 22
-ROWS_AT_ONCE = 1 << 12
+CODES_AT_ONCE = 1 << 21
+#: Strips of text that are merged at once.
+ROWS_AT_ONCE = 1 << 15
 #: Ends each document in a block; no UTF-8 text has this byte.
 END = b"\xff"
 LAST = np.iinfo(np.int64).max
 
 
+def squeeze(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=5).compress(data, asbytes=True)
+
+
+def pack(*columns: np.ndarray, text: bytes = b"") -> bytes:
+    """Columns of whole numbers, and text after them, compressed; bytes of equal weight lie together."""
+    return squeeze(b"".join([*(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns), text]))
+
+
+def unpack(data: bytes, rows: int, *types: type, size: int = 0) -> list[np.ndarray]:
+    """The columns of `rows` numbers that `pack` took, and its `size` bytes of text."""
+    widths = [np.dtype(t).itemsize for t in types]
+    raw = np.frombuffer(pa.decompress(data, rows * sum(widths) + size, "zstd", asbytes=True), np.uint8)
+    *planes, text = np.split(raw, np.cumsum(widths) * rows)
+    return [*(np.ascontiguousarray(p.reshape(w, rows).T).view(t).ravel() for p, w, t in zip(planes, widths, types)), text]
+
+
+def steps(numbers: np.ndarray, dtype: type) -> np.ndarray:
+    """Each number less the one before it; `np.cumsum` undoes it."""
+    return np.diff(numbers, prepend=numbers.dtype.type(0)).astype(dtype)
+
+
 def stored_blocks(docs: DataFrame, path: str) -> DataFrame:
-    """Write documents end to end in blocks: block, ids, order (for comparisons), sizes, text."""
+    """Write documents end to end in blocks: block, ids, order (for comparisons), sizes, text (compressed)."""
     key = docs.schema["doc_id"].dataType
 
     def gather(batches):
@@ -47,7 +73,7 @@ def stored_blocks(docs: DataFrame, path: str) -> DataFrame:
         def block():
             return pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([ids], pa.list_(key_type)), pa.array([order], pa.list_(pa.int64())),
-                 pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([END.join([*texts, b""])], pa.binary())],
+                 pa.array([list(map(len, texts))], pa.list_(pa.int64())), pa.array([squeeze(END.join([*texts, b""]))], pa.binary())],
                 ["block", "ids", "order", "sizes", "text"])
 
         size, key_type = 0, None
@@ -73,35 +99,52 @@ def stored_blocks(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(schema).parquet(path)
 
 
-def anchored_strips(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first, stop, code): runs of passage starts that share one anchor, and the anchor's hash.
+def block_text(packed: bytes, sizes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, int(sizes.sum()) + len(sizes), "zstd", asbytes=True), np.uint8)
 
-    An anchor spans the largest power of two within three quarters of the passage.
-    """
-    width = 1 << ((3 * length // 4).bit_length() - 1)
+
+def anchor_width(length: int) -> int:
+    """An anchor spans the largest power of two within three quarters of the passage."""
+    return 1 << ((3 * length // 4).bit_length() - 1)
+
+
+def window_hashes(text: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each run of `width` bytes, a power of two."""
+    part = text.astype(np.uint64) + np.uint64(1)
+    size, factor = 1, 0x9E3779B97F4A7C15
+    while size < width:
+        part = part[:-size] * np.uint64(factor) + part[size:]
+        size, factor = 2 * size, factor * factor % (1 << 64)
+    return part
+
+
+def mixed(hashes: np.ndarray, factor: int = 0xBF58476D1CE4E5B9) -> np.ndarray:
+    """Other hashes, one for one, whose high bits depend on all bits."""
+    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(factor)
+
+
+def anchored_strips(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(first, stop, place, anchor): runs of passage starts that share one anchor, its place and its hash."""
+    width = anchor_width(length)
     choices = length - width + 1
-    firsts, stops, codes = [], [], []
+    found = []
     for begin in range(0, len(text) - length + 1, SLICE):
-        part = text[begin:begin + SLICE + length - 1].astype(np.uint64) + np.uint64(1)
-        size, factor = 1, 0x9E3779B97F4A7C15
-        while size < width:
-            part = part[:-size] * np.uint64(factor) + part[size:]
-            size, factor = 2 * size, factor * factor % (1 << 64)
-        part = (part ^ part >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+        hashes = mixed(window_hashes(text[begin:begin + SLICE + length - 1], width))
         # Hash above, place below: the minimum is the smallest hash, the first one on ties.
-        part = part >> np.uint64(24) << np.uint64(24) | np.arange(len(part), dtype=np.uint64)
+        part = hashes >> np.uint64(24) << np.uint64(24) | np.arange(len(hashes), dtype=np.uint64)
         size = 1
         while 2 * size <= choices:
             part, size = np.minimum(part[:-size], part[size:]), 2 * size
         if size < choices:
             part = np.minimum(part[:size - choices], part[choices - size:])
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        firsts.append(first + begin)
-        stops.append(np.append(first[1:], len(part)) + begin)
-        codes.append(part[first] >> np.uint64(24))
-    if not firsts:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
-    return np.concatenate(firsts), np.concatenate(stops), np.concatenate(codes)
+        place = (part[first] & np.uint64((1 << 24) - 1)).astype(np.int64)
+        # The smallest of many hashes is a small one; mixed again, anchors fill their range evenly.
+        found.append((first + begin, np.append(first[1:], len(part)) + begin, place + begin,
+                      mixed(hashes[place], 0x94D049BB133111EB)))
+    if not found:
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 class Block:
@@ -110,18 +153,19 @@ class Block:
     owner: the document of each strip; no strip has passages in two documents.
     """
 
-    def __init__(self, text: bytes, sizes: np.ndarray, length: int):
-        self.text = np.frombuffer(text, np.uint8)
+    def __init__(self, packed: bytes, sizes: np.ndarray, length: int):
+        self.text = block_text(packed, sizes)
         self.ends = np.cumsum(sizes + 1) - 1
-        first, stop, code = anchored_strips(self.text, length)
+        strips = anchored_strips(self.text, length)
         whole = np.flatnonzero(sizes >= length)
         last = self.ends[whole] - length
-        follows = np.searchsorted(last, first)
-        first, stop, code, follows = (a[follows < len(whole)] for a in (first, stop, code, follows))
+        follows = np.searchsorted(last, strips[0])
+        first, stop, place, anchor, follows = (a[follows < len(whole)] for a in (*strips, follows))
         first = np.maximum(first, (self.ends - sizes)[whole][follows])
         stop = np.minimum(stop, last[follows] + 1)
         some = first < stop
-        self.first, self.stop, self.code, self.owner = first[some], stop[some], code[some], whole[follows[some]]
+        self.first, self.stop, self.place, self.anchor = first[some], stop[some], place[some], anchor[some]
+        self.code, self.owner = self.anchor >> np.uint64(64 - CODE_BITS), whole[follows[some]]
 
 
 def covered(first: np.ndarray, stop: np.ndarray, size: int) -> np.ndarray:
@@ -195,17 +239,6 @@ def ranges(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def narrow(codes: np.ndarray) -> bytes:
-    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BITS // 8].tobytes()
-
-
-def widen(data: bytes) -> np.ndarray:
-    width = CODE_BITS // 8
-    wide = np.zeros((len(data) // width, 8), np.uint8)
-    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
-    return wide.view("<u8").ravel()
-
-
 def blocks_of(batches, length: int):
     for batch in batches:
         for row in range(batch.num_rows):
@@ -222,10 +255,12 @@ def shared_anchors(blocks: DataFrame, parts: int, length: int) -> DataFrame:
             bounds = np.searchsorted(codes, [(p << CODE_BITS) // parts for p in range(parts)] + [1 << CODE_BITS])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(parts), pa.int32()), pa.array([part.column("block")[0].as_py()] * parts),
-                 pa.array([narrow(codes[a:b]) for a, b in zip(bounds, bounds[1:])])], ["part", "block", "codes"])
+                 pa.array(np.diff(bounds)), pa.array([pack(steps(codes[a:b], np.uint64)) if a < b else None
+                                              for a, b in zip(bounds, bounds[1:])], pa.binary())], ["part", "block", "size", "codes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        lists = [widen(data) for data in table.column("codes").to_pylist()]
+        lists = [np.cumsum(unpack(data, size, np.uint64)[0]) if size else np.zeros(0, np.uint64)
+                 for size, data in zip(table.column("size").to_pylist(), table.column("codes").to_pylist())]
         codes = np.sort(np.concatenate(lists))
         common = np.unique(codes[1:][codes[1:] == codes[:-1]])
         common = np.append(common, np.uint64(LAST))
@@ -233,16 +268,19 @@ def shared_anchors(blocks: DataFrame, parts: int, length: int) -> DataFrame:
         return pa.table({"block": table.column("block"), "part": table.column("part"),
                          "size": pa.array(map(len, lists), pa.int64()), "bits": pa.array(bits, pa.binary())})
 
-    found = (blocks.select("block", "sizes", "text").mapInArrow(list_codes, "part int, block long, codes binary")
+    found = (blocks.select("block", "sizes", "text").mapInArrow(list_codes, "part int, block long, size long, codes binary")
              .groupBy("part").applyInArrow(compare, "block long, part int, size long, bits binary"))
     return found.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "size", "bits"))).alias("shared"))
 
 
-FOUND = "code long, place long, block long, first int, size int, text binary"
+def repeats_in_blocks(blocks: DataFrame, parts: int, length: int) -> DataFrame:
+    """part, block, rows, size, data: what each block repeats, and strips that other blocks must see.
 
+    Without a size, `data` holds `rows` runs of passage starts repeated within the block. Otherwise
+    it holds strips of one part of the anchors, and `size` bytes of text from around their anchors.
+    """
+    width = anchor_width(length)
 
-def repeats_in_blocks(blocks: DataFrame, length: int) -> DataFrame:
-    """Passage starts repeated within a block (no `text`), and strips that other blocks must see."""
     def search(batches):
         for part, block in blocks_of(batches, length):
             bits = [np.unpackbits(np.frombuffer(s["bits"], np.uint8), count=s["size"]) for s in part.column("shared")[0].as_py()]
@@ -257,75 +295,109 @@ def repeats_in_blocks(blocks: DataFrame, length: int) -> DataFrame:
             first, stop, n = block.first[chosen], block.stop[chosen], len(block.text)
             starts = covered(first, stop, n)
             needed = covered(first, stop + length - 1, n)
-            place = part.column("order")[0].values.to_numpy()
+            order = part.column("order")[0].values.to_numpy()
             documents = np.full(n, LAST)
             at = np.flatnonzero(starts)
-            documents[at] = place[np.searchsorted(block.ends, at)]
+            documents[at] = order[np.searchsorted(block.ends, at)]
             smallest = np.full(n, LAST)
             smallest[needed] = smallest_in_text(block.text[needed], documents[needed], length)
             repeated = starts & (smallest < documents)
             begin, end = ranges(repeated)
+            number = part.column("block")[0].as_py()
+            rows = [(number % parts, len(begin), None, pack_runs(begin, end - begin))] if len(begin) else []
             fresh = np.append(0, np.cumsum(starts & ~repeated))
-            sent = np.flatnonzero(elsewhere[chosen] & (fresh[stop] > fresh[first]))
-            first, stop, owner = first[sent], stop[sent], block.owner[chosen[sent]]
-            raw, number = block.text.tobytes(), part.column("block")[0].as_py()
-            nothing = [None] * len(begin)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([*nothing, *block.code[chosen[sent]].tolist()], pa.int64()),
-                 pa.array([*nothing, *place[owner].tolist()], pa.int64()),
-                 pa.array(np.full(len(begin) + len(sent), number)),
-                 pa.array(np.append(begin, first).astype(np.int32)), pa.array(np.append(end - begin, stop - first).astype(np.int32)),
-                 pa.array([*nothing, *(raw[a:b + length - 1] for a, b in zip(first.tolist(), stop.tolist()))], pa.binary())],
-                ["code", "place", "block", "first", "size", "text"])
-
-    return blocks.select("block", "order", "sizes", "text", "shared").mapInArrow(search, FOUND)
-
-
-def repeats_across_blocks(strips: DataFrame, length: int) -> DataFrame:
-    """block, first, size: passage starts that a smaller document of another block has too."""
-    def merge(code, place, block, first, size, text):
-        total = np.cumsum(size)
-        row = np.repeat(np.arange(len(size)), size)
-        inside = np.arange(total[-1]) - (total - size)[row]
-        joined = np.frombuffer(b"".join(text), np.uint8)
-        offset = np.cumsum(size + length - 1) - (size + length - 1)
-        heads = np.lib.stride_tricks.sliding_window_view(joined, length)[offset[row] + inside]
-        heads = np.ascontiguousarray(heads).view(f"S{length}").ravel()
-        run = np.sort(heads)
-        at = np.searchsorted(run, heads)
-        smallest = np.full(len(heads), LAST)
-        np.minimum.at(smallest, at, place[row])
-        begin, end = ranges_by_row(smallest[at] < place[row], row)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(block[row[begin]]), pa.array((first[row[begin]] + inside[begin]).astype(np.int32)),
-             pa.array((end - begin).astype(np.int32))], ["block", "first", "size"])
-
-    def ranges_by_row(mask, row):
-        changes = np.flatnonzero(np.append(True, (mask[1:] != mask[:-1]) | (row[1:] != row[:-1])))
-        stops = np.append(changes[1:], len(mask))
-        return changes[mask[changes]], stops[mask[changes]]
-
-    def run(batches):
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) < ROWS_AT_ONCE:
-                continue
-            table = pa.Table.from_batches(held).combine_chunks()
-            codes = table.column("code").to_numpy()
-            # The last code may go on in the next batch.
-            cut = int(np.searchsorted(codes, codes[-1]))
-            if cut:
-                yield merge(*columns(table.slice(0, cut)))
-            held = table.slice(cut).to_batches()
-        if sum(b.num_rows for b in held):
-            yield merge(*columns(pa.Table.from_batches(held)))
+            sent = chosen[elsewhere[chosen] & (fresh[stop] > fresh[first])]
+            goes_to = (block.code[sent] * np.uint64(parts) >> np.uint64(CODE_BITS)).astype(np.int64)
+            turn = np.argsort(goes_to, kind="stable")
+            for strips in np.split(sent[turn], np.flatnonzero(np.diff(goes_to[turn])) + 1) if len(sent) else []:
+                first, size, place = block.first[strips], (block.stop - block.first)[strips], block.place[strips]
+                row, inside = spread_out(size + length - width - 1)
+                around = first[row] + inside
+                text = block.text[around + width * (around >= place[row])].tobytes()
+                rows.append((int(block.code[strips[0]]) * parts >> CODE_BITS, len(strips), len(text), pack(
+                    block.anchor[strips], steps(order[block.owner[strips]], np.int64), steps(first, np.int32),
+                    size.astype(np.int32), (place - first).astype(np.int32), text=text)))
+            if rows:
+                part, count, size, data = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part, pa.int32()), pa.array([number] * len(rows), pa.int64()), pa.array(count, pa.int32()),
+                     pa.array(size, pa.int32()), pa.array(data, pa.binary())], ["part", "block", "rows", "size", "data"])
+
+    return (blocks.select("block", "order", "sizes", "text", "shared")
+            .mapInArrow(search, "part int, block long, rows int, size int, data binary"))
+
+
+def pack_runs(first: np.ndarray, size: np.ndarray) -> bytes:
+    return pack(steps(first, np.int32), size.astype(np.int32))
 
-    def columns(table):
-        return [*(table.column(c).to_numpy() for c in ("code", "place", "block", "first", "size")), table.column("text").to_pylist()]
 
-    return (strips.repartition("code").sortWithinPartitions("code", "text")
-            .mapInArrow(run, "block long, first int, size int"))
+def spread_out(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, inside): each row as often as its size says, and 0, 1, 2... within it."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    return row, np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+
+
+def repeated_runs(anchor, order, first, size, lead, text, around: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, first, size): runs of passage starts that another strip has with a smaller document.
+
+    lead: how far the anchor lies behind the strip's first passage start. text: each strip without its
+    anchor, end to end, so that every passage has `around` bytes in a row.
+    """
+    row, inside = spread_out(size)
+    extent = size + around - 1
+    at = (np.cumsum(extent) - extent)[row] + inside
+    width = 1 << around.bit_length() - 1
+    hashes = window_hashes(text, width)
+    key = mixed(mixed(hashes[at]) + hashes[at + around - width])
+    key = mixed(key + anchor[row]) + (lead[row] - inside).astype(np.uint64)
+    turn = np.argsort(key)
+    key = key[turn]
+    opens = np.append(True, key[1:] != key[:-1])
+    smallest = np.empty(len(row), np.int64)
+    smallest[turn] = np.minimum.reduceat(order[row[turn]], np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    repeated = smallest < order[row]
+    changes = np.flatnonzero(np.append(True, (repeated[1:] != repeated[:-1]) | (row[1:] != row[:-1])))
+    stops = np.append(changes[1:], len(row))
+    begin, end = changes[repeated[changes]], stops[repeated[changes]]
+    return row[begin], first[row[begin]] + inside[begin], end - begin
+
+
+def repeats_of_all(found: DataFrame, length: int) -> DataFrame:
+    """block, rows, data: all runs of passage starts that a smaller document has too."""
+    around = length - anchor_width(length)
+
+    def strips_of(row: dict) -> list[np.ndarray]:
+        anchor, order, first, size, lead, text = unpack(
+            row["data"], row["rows"], np.uint64, np.int64, np.int32, np.int32, np.int32, size=row["size"])
+        return [anchor, np.cumsum(order), np.cumsum(first, dtype=np.int64), size.astype(np.int64), lead, text]
+
+    def merge(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        runs = [(r["block"], r["rows"], r["data"]) for r in rows if r["size"] is None]
+        sent = [r for r in rows if r["size"] is not None]
+        if sent:
+            anchor, order, first, size, lead, text = map(np.concatenate, zip(*map(strips_of, sent)))
+            source = np.repeat(np.arange(len(sent)), [r["rows"] for r in sent])
+            offset = np.cumsum(size + around - 1) - (size + around - 1)
+            turn = np.argsort(anchor)
+            opens = np.flatnonzero(np.append(True, np.diff(anchor[turn]) != 0))
+            # No anchor is cut in two.
+            cuts = np.append(opens, len(turn))[np.searchsorted(opens, np.arange(0, len(turn), ROWS_AT_ONCE))]
+            merged = []
+            for strips in np.split(turn, np.unique(cuts)):
+                if len(strips):
+                    row, inside = spread_out(size[strips] + around - 1)
+                    row, begin, count = repeated_runs(*(c[strips] for c in (anchor, order, first, size, lead)),
+                                                      text[offset[strips][row] + inside], around)
+                    merged.append((source[strips[row]], begin, count))
+            of, begin, count = map(np.concatenate, zip(*merged))
+            turn = np.lexsort((begin, of))
+            for part in np.split(turn, np.flatnonzero(np.diff(of[turn])) + 1) if len(turn) else []:
+                runs.append((sent[of[part[0]]]["block"], len(part), pack_runs(begin[part], count[part])))
+        block, count, data = zip(*runs) if runs else ((), (), ())
+        return pa.table({"block": pa.array(block, pa.int64()), "rows": pa.array(count, pa.int32()), "data": pa.array(data, pa.binary())})
+
+    return found.groupBy("part").applyInArrow(merge, "block long, rows int, data binary")
 
 
 def without_repeats(docs: DataFrame, path: str, length: int = 50) -> DataFrame:
@@ -338,25 +410,24 @@ def without_repeats(docs: DataFrame, path: str, length: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     blocks = stored_blocks(docs, f"{path}/blocks")
-    size = blocks.agg(F.sum(F.length("text"))).first()[0] or 0
+    size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n + 1))).first()[0] or 0
     parts = 1 + size // (8 * CODES_AT_ONCE)
     marked = blocks.join(shared_anchors(blocks, parts, length), "block")
-    repeats_in_blocks(marked, length).write.parquet(f"{path}/found")
-    found = spark.read.schema(FOUND).parquet(f"{path}/found")
-    inner = found.where("code is null").select("block", "first", "size")
-    outer = repeats_across_blocks(found.where("code is not null"), length)
-    spans = inner.unionByName(outer).groupBy("block").agg(F.collect_list(F.struct("first", "size")).alias("spans"))
+    spans = (repeats_of_all(repeats_in_blocks(marked, parts, length), length)
+             .groupBy("block").agg(F.collect_list(F.struct("rows", "data")).alias("spans")))
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                            T.StructField("kept", T.BinaryType())])
 
     def cut(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                text = np.frombuffer(batch.column("text")[row].as_py(), np.uint8)
-                sizes, removed = batch.column("sizes")[row].values.to_numpy(), np.zeros(len(text), bool)
-                if batch.column("spans")[row].is_valid:
-                    first, size = (c.to_numpy() for c in batch.column("spans")[row].values.flatten())
-                    removed = covered(first, first + size + length - 1, len(text))
+                sizes = batch.column("sizes")[row].values.to_numpy()
+                text = block_text(batch.column("text")[row].as_py(), sizes)
+                runs = [unpack(r["data"], r["rows"], np.int32, np.int32) for r in batch.column("spans")[row].as_py() or []]
+                removed = np.zeros(len(text), bool)
+                if runs:
+                    first = np.concatenate([np.cumsum(r[0], dtype=np.int64) for r in runs])
+                    removed = covered(first, first + np.concatenate([r[1] for r in runs]) + length - 1, len(text))
                 starts = np.cumsum(sizes + 1) - sizes - 1
                 gone = np.append(0, np.cumsum(removed))
                 opened = np.append(0, np.cumsum(removed & ~np.append(False, removed[:-1])))

@@ -42,6 +42,13 @@ def test_suffix_array_and_common_prefixes():
             assert min(n, 50) == next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_anchors_fill_their_range_evenly():
+    text = np.frombuffer(random.Random(1).randbytes(40_000), np.uint8)
+    anchors = repeats.anchored_strips(text, 50)[-1]
+    # Equal shares of the range go to different tasks, so none may hold most anchors.
+    assert np.bincount((anchors >> np.uint64(62)).astype(int), minlength=4).max() < 0.3 * len(anchors)
+
+
 @pytest.mark.parametrize("block,rows_at_once", [(1 << 21, 1 << 16), (400, 7)])
 def test_equals_brute_force(spark, tmp_path, monkeypatch, block, rows_at_once):
     monkeypatch.setattr(repeats, "SLICE", 300)
