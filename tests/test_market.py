@@ -31,6 +31,22 @@ def test_comparable_sales_leave_out_the_listing_itself_and_unpriced_sales(spark)
     assert found[0].distance == 0 or found[1].distance == 0
 
 
+def broadcast_columns(plan):
+    """The column names of every table that a plan broadcasts."""
+    if plan.nodeName() == "BroadcastExchange":
+        yield {plan.output().apply(i).name() for i in range(plan.output().size())}
+    for i in range(plan.children().size()):
+        yield from broadcast_columns(plan.children().apply(i))
+
+
+def test_comparable_sales_broadcast_neither_vectors_nor_prices(spark, tmp_path):
+    frame(spark, [row(1), row(2, lot_area=9500), row(3)]).write.parquet(str(tmp_path / "sales"))
+    sales = spark.read.parquet(str(tmp_path / "sales"))
+    plan = market.comparable_sales(sales, sales)._jdf.queryExecution().executedPlan().initialPlan()
+    found = [*broadcast_columns(plan)]
+    assert found and not any({"z", "sale_price"} & columns for columns in found)
+
+
 def test_price_index_follows_prices_of_like_houses(spark):
     prices = {2007: (99, 199), 2008: (109, 219), 2010: (54, 109)}  # plus 1: 10% up, then halved
     rows = [row(10 * year + k, yr_sold=year, year_built=year - 30 - k, year_remod_add=year - 30 - k, sale_price=price)
