@@ -63,6 +63,20 @@ def test_linear_scoring_plan_stays_in_the_jvm(spark):
     assert "Python" not in plan and "Exchange" not in plan  # narrow, no Python, no shuffle
 
 
+def test_linear_scores_need_no_feature_array(spark):
+    bundle, raw = _bundle(spark)
+    bundle.linear.coefficients = [0.001 * (i % 7) / (i + 3) for i in range(len(bundle.feature_means))]
+    bundle.linear.coefficients[-1] = 0.25
+    odd = C.null_missing_tokens(frame(spark, [row(20, neighborhood=None), row(21, neighborhood="Edwards", overall_qual=None)]))
+    rows = raw.unionByName(odd)
+    scored = score_raw(bundle, rows, ["order_no"])
+    expected = bundle.predict(bundle.prepare(rows, ["order_no"]), "order_no").drop("x")
+    assert sorted(map(tuple, scored.select("order_no", "predicted").collect())) \
+        == sorted(map(tuple, expected.select("order_no", "predicted").collect()))
+    assert "lambda" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000  # longer methods stay uncompiled
+
+
 def test_drift_names_levels_on_one_side_only(spark):
     bundle, _ = _bundle(spark)
     batch = C.null_missing_tokens(frame(spark, [row(1, neighborhood="NAmes"), row(2, neighborhood="Edwards")]))
