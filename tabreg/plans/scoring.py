@@ -71,14 +71,18 @@ def score_rows(bundle: PriceBundle, raw: DataFrame, carry: list[str],
     return price_report(scored)
 
 
-def store_scores(bundle: PriceBundle, raw: DataFrame, path: str) -> DataFrame:
+def store_scores(bundle: PriceBundle, raw: DataFrame, path: str, copies: bool = False) -> DataFrame:
     """Score `raw` into the prediction table at `path`, with a small table of checks beside it.
 
+    With `copies`, records may come more than once and are stored once. They are told apart by id after
+    scoring, since a prediction is a tenth of a record to shuffle.
+
     `<path>_checks` (check, feature, value) names each feature that only the model or only the
     batch has, and gives the priced rows' number, interval coverage, MAE and MAPE.
     """
     report = score_rows(bundle, raw, [P.ID_COL, P.PARCEL_COL])
-    write_table(report.select(*REPORT_COLUMNS), path)
+    report = report.select(*REPORT_COLUMNS)
+    write_table(report.dropDuplicates([P.ID_COL]) if copies else report, path)
     stored = raw.sparkSession.read.parquet(path)
     checks = [(f"{side} feature", name, None) for side, name in feature_drift(bundle, raw)]
     checks += [(name, None, None if value is None else float(value))
@@ -159,8 +163,7 @@ def listing_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_sales_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every distinct past sale (training rows included) and check coverage."""
     bundle = ensure_bundle(spark, sf_dir)
-    sales = raw_sales(spark, sf_dir).dropDuplicates([P.ID_COL])
-    return store_scores(bundle, sales, work_dir(spark, sf_dir, "sales_predictions"))
+    return store_scores(bundle, raw_sales(spark, sf_dir), work_dir(spark, sf_dir, "sales_predictions"), copies=True)
 
 
 def score_probe_batches(spark: SparkSession, sf_dir: str) -> DataFrame:

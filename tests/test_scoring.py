@@ -9,6 +9,7 @@ from tabreg.operators import features as FE
 from tabreg.operators.scoring import (PriceBundle, feature_drift, score_differences,
                                       score_raw)
 from tabreg.operators.training import LinearFit
+from tabreg.plans.scoring import store_scores
 
 
 def _bundle(spark):
@@ -77,6 +78,15 @@ def test_linear_scores_need_no_feature_array(spark):
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000  # longer methods stay uncompiled
 
 
+def test_copies_of_a_sale_are_stored_once(spark):
+    bundle, raw = _bundle(spark)
+    path = tempfile.mkdtemp(prefix="scores-", dir="/tmp") + "/s"
+    stored = store_scores(bundle, raw.union(raw), path, copies=True)
+    assert sorted(r.order_no for r in stored.collect()) == list(range(1, 9))
+    checks = {r.check: r.value for r in spark.read.parquet(f"{path}_checks").collect()}
+    assert checks["n"] == 8
+
+
 def test_drift_names_levels_on_one_side_only(spark):
     bundle, _ = _bundle(spark)
     batch = C.null_missing_tokens(frame(spark, [row(1, neighborhood="NAmes"), row(2, neighborhood="Edwards")]))
