@@ -273,8 +273,7 @@ def bundle_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     fitted = fit_price_models(prepare_sales(spark, sf_dir))[1]
     path = work_dir(spark, sf_dir, "roundtrip_bundle")
     fitted.save(path)
-    sales = raw_sales(spark, sf_dir).dropDuplicates([P.ID_COL])
-    return score_differences(fitted, PriceBundle.load(spark, path), sales).select(
+    return score_differences(fitted, PriceBundle.load(spark, path), raw_sales(spark, sf_dir)).select(
         "rows", "mismatches", F.lit(fitted.model_name).alias("model_name"),
         F.lit(fitted.interval_kind).alias("interval_kind"))
 

@@ -100,5 +100,6 @@ def test_score_differences_find_a_changed_coefficient(spark):
     bundle, raw = _bundle(spark)
     other, _ = _bundle(spark)
     assert tuple(score_differences(bundle, other, raw).first()) == (8, 0)
+    assert tuple(score_differences(bundle, other, raw.union(raw)).first()) == (8, 0)
     other.linear.coefficients[P.BASE_FEATURES.index("overall_qual")] += 0.01
     assert tuple(score_differences(bundle, other, raw).first()) == (8, 8)
