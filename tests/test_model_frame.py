@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabreg.plans import common, modeling, training
+from tabreg.session import spread
 from sale_rows import frame, row
 
 
@@ -39,3 +40,12 @@ def test_fits_read_stored_rows_and_cache_none(spark, sales, monkeypatch):
 def test_linear_fits_build_the_features_once(spark, sales):
     files = modeling.linear_state(spark, sales).frame.inputFiles()
     assert files and not any("home_sales" in name for name in files)
+
+
+def test_a_large_single_file_is_dealt_to_more_tasks_than_cores(spark, tmp_path):
+    path = f"{tmp_path}/one file.parquet"
+    spark.range(5000).coalesce(1).write.parquet(path)
+    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    assert spread(table).rdd.getNumPartitions() == cores
+    dealt = spread(table, bytes_a_task=1000)
+    assert dealt.rdd.getNumPartitions() > 2 * cores and dealt.count() == 5000
