@@ -45,6 +45,28 @@ def test_leaf_values_by_hand(rows, quantile):
         assert model.leaves[0, k] == pytest.approx(0.5 * np.sign(total) * max(abs(total) - 3, 0) / (len(r) + 7))
 
 
+def test_sums_by_bin_count_every_row_once():
+    draw = np.random.default_rng(5)
+    bins, place, gradient = draw.integers(0, 3, (5000, 4)).astype(np.uint8), draw.integers(0, 2, 5000), draw.normal(size=5000)
+    found = B.gradient_sums(bins, gradient, place, 2)
+    for node, feature, value in np.ndindex(2, 4, 3):
+        here = (place == node) & (bins[:, feature] == value)
+        assert found[:, node, feature, value] == pytest.approx([here.sum(), gradient[here].sum()], abs=1e-9)
+    assert not found[..., 3:].any()
+
+
+def test_a_round_is_a_few_jobs(spark, rows):
+    """Hundreds of rounds are run, so each may start one job a level and one for the leaves."""
+    jobs = {}
+    for rounds in (1, 3):
+        group = f"boosting-{rounds}"
+        spark.sparkContext.setJobGroup(group, group)
+        B.fit_boosted(rows, B.BoostSettings(rounds=rounds, max_depth=2), 0.5)
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[3] - jobs[1] <= 2 * 3
+
+
 def test_rounds_lower_the_error_and_bounds_cover(spark, rows, tmp_path):
     settings = B.BoostSettings(rounds=25, learning_rate=0.2)
     models = {"mean": B.fit_boosted(rows, settings, store_every=10), "low": B.fit_boosted(rows, settings, 0.05, store_every=10),
